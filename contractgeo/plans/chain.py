@@ -28,11 +28,13 @@ class ContractChain:
         data_dir: str,
         congress: int = summaries.DEFAULT_CONGRESS,
         materialize_tables: bool = True,
+        history: DataFrame | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.congress = congress
         self.materialize_tables = materialize_tables
+        self._history = history
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Written once per run when materialization is on: the cleaned master, the location
@@ -53,7 +55,8 @@ class ContractChain:
 
     @cached_property
     def history(self) -> DataFrame:
-        return self.table("geocoded_history")
+        """The previous geocoded output (the given one, else the stored table)."""
+        return self._history if self._history is not None else self.table("geocoded_history")
 
     # ---- geocoding -------------------------------------------------------------------
     @cached_property

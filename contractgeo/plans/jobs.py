@@ -342,3 +342,39 @@ def approx_obligation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_top_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_top_recipients(_chain(spark, data_dir).master)
+
+
+# ---- streaming ------------------------------------------------------------------------------
+
+def streaming_master_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream contract rows into a master keyed by transaction, newest archive winning."""
+    from contractgeo.streaming.ingest import StreamingMaster, contract_stream
+
+    job = StreamingMaster(spark, new_work_dir(spark, "stream-master"))
+    job.run(contract_stream(spark, data_dir)).awaitTermination()
+    return job.master()
+
+
+def streaming_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running obligation totals per reported district; newer rows replace older contributions."""
+    from contractgeo.streaming.ingest import StreamingDistrictTotals, contract_stream
+
+    job = StreamingDistrictTotals(spark, new_work_dir(spark, "stream-totals"))
+    job.run(contract_stream(spark, data_dir)).awaitTermination()
+    return job.totals()
+
+
+def streaming_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each never-geocoded cleaned address, emitted once as rows stream in."""
+    from contractgeo.streaming.ingest import StreamingNewAddresses, contract_stream
+
+    job = StreamingNewAddresses(spark, new_work_dir(spark, "stream-addresses"))
+    job.run(contract_stream(spark, data_dir), _chain(spark, data_dir).history).awaitTermination()
+    return job.addresses()
+
+
+def refresh_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat the incremental refresh on its own output until it stops changing."""
+    from contractgeo.plans.refresh import refresh_until_stable as run
+
+    return run(spark, data_dir)
