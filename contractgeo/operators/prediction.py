@@ -20,6 +20,10 @@ from contractgeo.operators.geocode import attach_geocoder_results
 HOLDOUT_PERCENT = 20
 
 
+def _flag(c):
+    return F.coalesce(c, F.lit(False)).cast("double")
+
+
 def labeled_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Requests that have a reply, labeled 1.0 for ``Match``."""
     attached = attach_geocoder_results(requests, replies).where(F.col("match").isNotNull())
@@ -33,9 +37,9 @@ def labeled_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
         (F.col("match") == "Match").cast("double").alias("label"),
         text.alias("text"),
         F.when(bucket < HOLDOUT_PERCENT, "holdout").otherwise("train").alias("split"),
-        F.col("street").rlike(r"(?i)\bP\.?\s*O\.?\s*BOX\b").cast("double").alias("is_po_box"),
-        F.col("street").rlike(r"^[0-9]+ ").cast("double").alias("has_number"),
-        F.col("zip").rlike(r"^[0-9]{5}$").cast("double").alias("zip_ok"),
+        _flag(F.col("street").rlike(r"(?i)\bP\.?\s*O\.?\s*BOX\b")).alias("is_po_box"),
+        _flag(F.col("street").rlike(r"^[0-9]+ ")).alias("has_number"),
+        _flag(F.col("zip").rlike(r"^[0-9]{5}$")).alias("zip_ok"),
         F.col("street").isNull().cast("double").alias("no_street"),
         F.coalesce(F.length("street"), F.lit(0)).cast("double").alias("street_len"),
     )

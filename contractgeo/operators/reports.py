@@ -76,9 +76,16 @@ def fiscal_year_check(actions: DataFrame) -> DataFrame:
         | ~F.col("archive_fiscal_year").eqNullSafe(computed)
     )
     fields = ["action_date", "stated_fiscal_year", "computed_fiscal_year", "archive_fiscal_year"]
-    one = rows.where(differs).groupBy("contract_transaction_unique_key", "archive_name").agg(
-        F.min(F.struct(*fields)).alias("_r")
+    # Differing repeats of one (key, archive) report the row with the smallest date, then the
+    # smallest stated year, missing values first.
+    pick = F.struct(
+        F.col("action_date").isNotNull().alias("_has_date"),
+        F.col("action_date").alias("_date"),
+        F.col("stated_fiscal_year").isNotNull().alias("_has_stated"),
+        F.col("stated_fiscal_year").alias("_stated"),
+        *fields,
     )
+    one = rows.where(differs).groupBy("contract_transaction_unique_key", "archive_name").agg(F.min(pick).alias("_r"))
     return one.select("contract_transaction_unique_key", "archive_name", *[F.col(f"_r.{f}").alias(f) for f in fields])
 
 

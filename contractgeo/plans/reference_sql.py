@@ -205,13 +205,14 @@ FROM (SELECT DISTINCT recipient_address_line_1 FROM contract_actions WHERE recip
     "congress_window": WITH_MASTER + f"""SELECT *, 118 AS congress FROM master
 WHERE {ACTION_DATE} >= DATE '2023-01-03' AND {ACTION_DATE} < DATE '2025-01-03'""",
     "fiscal_year_check": f"""
-SELECT contract_transaction_unique_key, archive_name, min(action_date) AS action_date,
-  arg_min_null(stated_fiscal_year, action_date) AS stated_fiscal_year, min(computed_fiscal_year) AS computed_fiscal_year,
-  min(archive_fiscal_year) AS archive_fiscal_year FROM (
+SELECT contract_transaction_unique_key, archive_name, arg_min_null(action_date, o) AS action_date,
+  arg_min_null(stated_fiscal_year, o) AS stated_fiscal_year, arg_min_null(computed_fiscal_year, o) AS computed_fiscal_year,
+  min(archive_fiscal_year) AS archive_fiscal_year FROM (SELECT *, {{'a': action_date IS NOT NULL,
+  'b': coalesce(action_date, DATE '0001-01-01'), 'c': stated_fiscal_year IS NOT NULL, 'd': coalesce(stated_fiscal_year, '')}} AS o FROM (
   SELECT contract_transaction_unique_key, archive_name, {ACTION_DATE} AS action_date,
     action_date_fiscal_year AS stated_fiscal_year, {FISCAL_YEAR} AS computed_fiscal_year,
     TRY_CAST(nullif(regexp_extract(archive_name, '^FY([0-9]+)', 1), '') AS INTEGER) AS archive_fiscal_year
-  FROM contract_actions)
+  FROM contract_actions))
 WHERE computed_fiscal_year IS NULL OR TRY_CAST(stated_fiscal_year AS INTEGER) IS DISTINCT FROM computed_fiscal_year
   OR archive_fiscal_year IS DISTINCT FROM computed_fiscal_year
 GROUP BY ALL""",
