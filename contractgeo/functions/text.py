@@ -41,20 +41,6 @@ def is_us(code, name) -> Column:
     )
 
 
-def _replace_first(c: Column, pattern: str, replacement: str) -> Column:
-    """Replace only the leftmost match of ``pattern`` (Spark replaces every match)."""
-    return F.regexp_replace(c, rf"(?s)^(.*?)(?:{pattern})(.*)\z", rf"$1{replacement}$2")
-
-
-def _cut_from_first(c: Column, pattern: str) -> Column:
-    """Drop the text from the leftmost match of ``pattern`` to the end."""
-    return F.regexp_replace(c, rf"(?s)^(.*?)(?:{pattern}).*\z", "$1")
-
-
-def _whole_word(word: str) -> str:
-    return rf"(?<![{_WORD}]){word}(?![{_WORD}])"
-
-
 # Street-line rewrites applied after trimming and upper-casing, in this order.
 UNIT_WORDS = ["STE", "SUITE", "UNIT", "APT", "APARTMENT", "BLDG", "BLDNG"]
 STREET_ABBREVIATIONS = [
@@ -77,16 +63,26 @@ def clean_address(c) -> Column:
     Every comma and period is removed; the first unit designator and the first ``#`` cut
     the rest of the line; each street-type and direction word is abbreviated at its first
     whole-word occurrence only. Inner spaces are kept and there is no final trim.
+
+    The cuts run first (abbreviating never creates or moves a unit word or ``#``, and a first
+    occurrence past a cut is cut anyway). The line is then split into runs of word and
+    non-word characters, so each word run is a whole word; a run is abbreviated when it is
+    the first run equal to itself. This costs three regular-expression passes instead of one
+    per rule.
     """
     s = normalize_text(c)
     s = F.regexp_replace(s, "[,.]", "")
-    s = _cut_from_first(s, r"\s+(?:" + "|".join(UNIT_WORDS) + rf")(?![{_WORD}])")
-    for word, short in STREET_ABBREVIATIONS:
-        s = _replace_first(s, _whole_word(word), short)
-    s = _cut_from_first(s, r"\s*#")
-    for word, short in DIRECTION_ABBREVIATIONS:
-        s = _replace_first(s, _whole_word(word), short)
-    return s
+    s = F.regexp_replace(s, r"(?s)\s+(?:" + "|".join(UNIT_WORDS) + rf")(?![{_WORD}]).*", "")
+    s = F.regexp_replace(s, r"(?s)\s*#.*", "")
+    runs = F.regexp_extract_all(s, F.lit(rf"[{_WORD}]+|[^{_WORD}]+"), 0)
+    short = F.create_map(*[F.lit(x) for pair in STREET_ABBREVIATIONS + DIRECTION_ABBREVIATIONS for x in pair])
+    rewritten = F.transform(
+        runs,
+        lambda t, i: F.when(
+            short[t].isNotNull() & (F.array_position(runs, t) == i + 1), short[t]
+        ).otherwise(t),
+    )
+    return F.when(s.isNotNull(), F.array_join(rewritten, ""))
 
 
 def clean_zip(c) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractgeo.functions.dates import archive_date
+from contractgeo.session import spread
 from contractgeo.functions.text import clean_key_columns, is_us, null_tokens
 from contractgeo.schemas import CLEAN_COLUMNS, MASTER_COLUMNS, STANDARD_COLUMNS
 
@@ -61,7 +62,7 @@ def master_rows(contract_actions: DataFrame, chosen_archives: DataFrame) -> Data
     whole path from scan to output runs without a shuffle.
     """
     chosen = F.broadcast(chosen_archives.select(F.col("file_name").alias("archive_name")).distinct())
-    rows = contract_actions.join(chosen, "archive_name", "left_semi")
+    rows = spread(contract_actions.join(chosen, "archive_name", "left_semi"))
     rows = with_null_tokens(align_columns(rows, keep=["archive_name"]))
     rows = filter_us_rows(rows)
     return with_clean_keys(rows).select(*MASTER_COLUMNS)

@@ -87,3 +87,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the default parallelism when a scan yields fewer partitions.
+
+    Small inputs stored as a few large row groups would otherwise leave most cores idle
+    during CPU-heavy text cleaning. Large inputs already have more partitions than cores, so
+    for them this adds nothing.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
