@@ -111,18 +111,15 @@ def committee_agency_view(layer: DataFrame, agency_summary: DataFrame, agency: s
 
 def committee_district_obligations(layer: DataFrame, summary: DataFrame) -> DataFrame:
     """Per committee: member districts, their total obligation and its share of all districts."""
-    grand = summary.agg(F.sum("total_obligation").alias("_grand"))
+    grand = summary.select(F.sum("total_obligation")).scalar()
     members = layer.where(F.col("GEOID").isNotNull()).select("GEOID", F.explode("committees").alias("committee"))
     joined = members.join(summary.select("GEOID", "total_obligation"), "GEOID", "left")
     per = joined.groupBy("committee").agg(
         F.count("*").alias("districts"), money_total(F.sum("total_obligation")).alias("total_obligation")
     )
-    # The grand total is a single row; a constant-key broadcast join attaches it to every committee.
-    grand = grand.withColumn("_one", F.lit(1))
-    shared = per.withColumn("_one", F.lit(1)).join(F.broadcast(grand), "_one", "left")
-    return shared.select(
+    return per.select(
         "committee", "districts", "total_obligation",
-        F.try_divide(F.col("total_obligation").cast("double"), F.col("_grand").cast("double")).alias("share"),
+        F.try_divide(F.col("total_obligation").cast("double"), grand.cast("double")).alias("share"),
     )
 
 

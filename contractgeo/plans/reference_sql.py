@@ -301,3 +301,127 @@ WHERE NOT coalesce(suffix(GEOID, 'ZZ'), false)""",
   WHEN srid = 3857 THEN list_transform(rings, lambda r: list_transform(r, lambda v: [degrees(v[1] / 6378137.0),
     degrees(2 * atan(exp(v[2] / 6378137.0)) - pi() / 2)])) END AS rings FROM installations""",
 }
+
+
+def _slug(c: str) -> str:
+    return f"regexp_replace(regexp_replace(lower({c}), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g')"
+
+
+COMMITTEES = f"""coalesce(list_sort(list_distinct(list_filter(list_transform(string_split(COMMITTEE_ASSIGNMENTS, ';'),
+  lambda t: {_slug('t')}), lambda x: x != ''))), [])"""
+REP_NAME = f"{_strip(f'regexp_replace(concat_ws(chr(32), FIRSTNAME, MIDDLENAME, LASTNAME), {chr(39)}{_WS}+{chr(39)}, chr(32), {chr(39)}g{chr(39)})')}"
+_NUM = "TRY_CAST(substr(OFFICE_ID, 3, 2) AS INTEGER)"
+PRETTY = f"""CASE WHEN substr(OFFICE_ID, 3, 2) = '00' THEN s.STATE_NAME ELSE s.STATE_NAME || ' ' || CAST({_NUM} AS VARCHAR) ||
+  CASE WHEN {_NUM} % 100 BETWEEN 10 AND 20 THEN 'th' WHEN {_NUM} % 10 = 1 THEN 'st' WHEN {_NUM} % 10 = 2 THEN 'nd'
+  WHEN {_NUM} % 10 = 3 THEN 'rd' ELSE 'th' END END"""
+_CLOSED = "(CASE WHEN len(r) > 0 AND r[1] != r[-1] THEN list_append(r, r[1]) ELSE r END)"
+REPAIRED = f"""list_filter(list_transform(rings, lambda r: list_filter({_CLOSED}, lambda v, i: i = 1 OR v != {_CLOSED}[i - 1])),
+  lambda r: len(r) >= 4)"""
+
+LABELED = f"""
+SELECT d.OBJECTID, d.GEOID, d.OFFICE_ID, d.CDSESSN, d.PARTY, d.BIOGUIDE_ID, {REP_NAME} AS rep_name,
+  {PRETTY} AS district_pretty, {COMMITTEES} AS committees, {REPAIRED} AS rings
+FROM districts d LEFT JOIN state_codes s ON s.STATEFP = d.STATEFP"""
+
+LAYER = f"SELECT * FROM ({LABELED}) WHERE NOT coalesce(suffix(GEOID, 'ZZ'), false)"
+
+SPATIAL_CTES = GEO_CTES + f""",
+layer AS ({LAYER}),
+points AS (SELECT DISTINCT lon, lat FROM enriched WHERE lon IS NOT NULL AND lat IS NOT NULL),
+ring_rows AS (SELECT GEOID, unnest(rings) AS ring FROM layer WHERE GEOID IS NOT NULL),
+edges AS (
+  SELECT GEOID, CASE WHEN low THEN p ELSE q END AS a, CASE WHEN low THEN q ELSE p END AS b FROM (
+    SELECT GEOID, ring[i] AS p, ring[i + 1] AS q,
+      (ring[i][2] < ring[i + 1][2] OR (ring[i][2] = ring[i + 1][2] AND ring[i][1] <= ring[i + 1][1])) AS low
+    FROM ring_rows, range(1, len(ring)) t(i))),
+crossings AS (
+  SELECT pt.lon, pt.lat, e.GEOID, count(*) AS n FROM points pt JOIN edges e
+  ON e.a[2] <= pt.lat AND pt.lat < e.b[2] AND pt.lon < e.a[1] + (pt.lat - e.a[2]) * (e.b[1] - e.a[1]) / (e.b[2] - e.a[2])
+  GROUP BY ALL),
+assigned AS (
+  SELECT p.lon, p.lat, min(c.GEOID) FILTER (WHERE c.n % 2 = 1) AS GEOID
+  FROM points p LEFT JOIN crossings c ON c.lon = p.lon AND c.lat = p.lat GROUP BY ALL),
+win AS (SELECT * FROM enriched WHERE {ACTION_DATE} >= DATE '2023-01-03' AND {ACTION_DATE} < DATE '2025-01-03'),
+placed AS (
+  SELECT w.*, a.GEOID, {AMOUNT} AS amt FROM win w JOIN assigned a ON a.lon = w.lon AND a.lat = w.lat WHERE a.GEOID IS NOT NULL),
+top_agency AS (
+  SELECT GEOID, agency AS top_agency, t AS top_agency_obligation FROM (
+    SELECT *, row_number() OVER (PARTITION BY GEOID ORDER BY t DESC, agency) AS r FROM (
+      SELECT GEOID, awarding_sub_agency_name AS agency, CAST(sum(amt) AS DECIMAL(38,2)) AS t FROM placed
+      WHERE awarding_sub_agency_name IS NOT NULL GROUP BY ALL HAVING sum(amt) IS NOT NULL)) WHERE r = 1),
+top_vendor AS (
+  SELECT GEOID, clean_name AS top_vendor, t AS top_vendor_obligation FROM (
+    SELECT *, row_number() OVER (PARTITION BY GEOID ORDER BY t DESC, clean_name) AS r FROM (
+      SELECT GEOID, clean_name, CAST(sum(amt) AS DECIMAL(38,2)) AS t FROM placed
+      WHERE clean_name IS NOT NULL GROUP BY ALL HAVING sum(amt) IS NOT NULL)) WHERE r = 1),
+summary AS (
+  SELECT g.*, a.top_agency, a.top_agency_obligation, v.top_vendor, v.top_vendor_obligation FROM (
+    SELECT GEOID, CAST(sum(amt) AS DECIMAL(38,2)) AS total_obligation, count(*) AS transactions,
+      count(DISTINCT contract_award_unique_key) AS unique_awards, count(DISTINCT clean_uei) AS recipients
+    FROM placed GROUP BY GEOID) g
+  LEFT JOIN top_agency a USING (GEOID) LEFT JOIN top_vendor v USING (GEOID)),
+agency_summary AS (
+  SELECT g.*, t.top_recipient, t.top_recipient_obligation FROM (
+    SELECT GEOID, awarding_sub_agency_name AS agency, CAST(sum(amt) AS DECIMAL(38,2)) AS total_obligation, count(*) AS transactions,
+      count(DISTINCT contract_award_unique_key) AS unique_awards, count(DISTINCT clean_uei) AS recipients
+    FROM placed GROUP BY ALL) g
+  LEFT JOIN (
+    SELECT GEOID, agency, clean_name AS top_recipient, t AS top_recipient_obligation FROM (
+      SELECT *, row_number() OVER (PARTITION BY GEOID, agency ORDER BY t DESC, clean_name) AS r FROM (
+        SELECT GEOID, awarding_sub_agency_name AS agency, clean_name, CAST(sum(amt) AS DECIMAL(38,2)) AS t FROM placed
+        WHERE clean_name IS NOT NULL GROUP BY ALL HAVING sum(amt) IS NOT NULL)) WHERE r = 1) t
+  ON t.GEOID = g.GEOID AND t.agency IS NOT DISTINCT FROM g.agency)
+"""
+
+
+def _label(v: str) -> str:
+    return f"""CASE WHEN {v} IS NULL THEN NULL WHEN abs({v}) >= 1000000000
+  THEN regexp_replace(CAST(round(CAST({v} AS DECIMAL(38,2)) / 1000000000, 1) AS VARCHAR), '\\.0$', '') || 'B'
+  ELSE CAST(CAST(round(CAST({v} AS DECIMAL(38,2)) / 1000000, 0) AS DECIMAL(38,0)) AS VARCHAR) END"""
+
+
+REFERENCE_SQL.update(
+    {
+        "district_labels": f"SELECT OBJECTID, GEOID, rep_name, district_pretty FROM ({LABELED})",
+        "build_district_layer": f"SELECT GEOID, CDSESSN, rep_name, district_pretty, PARTY, BIOGUIDE_ID, committees, rings FROM ({LAYER})",
+        "committee_one_hot": f"""
+WITH listed AS (SELECT OBJECTID, {COMMITTEES} AS committees FROM districts),
+vocab AS (SELECT DISTINCT {_slug('t')} AS committee FROM (SELECT unnest(string_split(COMMITTEE_ASSIGNMENTS, ';')) AS t FROM districts)
+  WHERE {_slug('t')} != '')
+SELECT l.OBJECTID, v.committee, CASE WHEN list_contains(l.committees, v.committee) THEN 1 ELSE 0 END AS flag
+FROM listed l CROSS JOIN vocab v""",
+        "assign_district": SPATIAL_CTES + "SELECT lon, lat, GEOID FROM assigned",
+        "district_summary": SPATIAL_CTES + "SELECT * FROM summary",
+        "district_agency_summary": SPATIAL_CTES + "SELECT * FROM agency_summary",
+        "obligation_label": SPATIAL_CTES + f"SELECT GEOID, total_obligation, {_label('total_obligation')} AS label FROM summary",
+        "top_vendor_per_district": SPATIAL_CTES + """
+SELECT GEOID, CAST(r AS INTEGER) AS rank, clean_uei AS uei, name, obligation FROM (
+  SELECT *, row_number() OVER (PARTITION BY GEOID ORDER BY obligation DESC NULLS LAST, clean_uei) AS r FROM (
+    SELECT GEOID, clean_uei, min(clean_name) AS name, CAST(sum(amt) AS DECIMAL(38,2)) AS obligation
+    FROM placed WHERE clean_uei IS NOT NULL GROUP BY ALL)) WHERE r <= 5""",
+        "map_ready_addresses": GEO_CTES + f"""
+SELECT clean_address, clean_city, clean_state, clean_zip, arg_min_null(lat, o) AS lat, arg_min_null(lon, o) AS lon,
+  arg_min_null(match, o) AS match FROM (
+  SELECT *, [CAST(coalesce({_RANK}, 99) AS DOUBLE), lat, CASE WHEN lon IS NULL THEN 1 ELSE 0 END, coalesce(lon, 0)] AS o
+  FROM enriched WHERE lat IS NOT NULL AND {ACTION_DATE} >= DATE '2023-01-03' AND {ACTION_DATE} < DATE '2025-01-03')
+GROUP BY ALL""",
+        "reported_vs_located_district": SPATIAL_CTES + """
+SELECT reported, located, count(*) AS transactions, coalesce(reported = located, false) AS agree FROM (
+  SELECT e.prime_award_transaction_recipient_cd_current AS reported,
+    substr(o.OFFICE_ID, 1, 2) || '-' || substr(o.OFFICE_ID, -2, 2) AS located
+  FROM enriched e LEFT JOIN assigned a ON a.lon = e.lon AND a.lat = e.lat
+  LEFT JOIN (SELECT GEOID, min(OFFICE_ID) AS OFFICE_ID FROM layer WHERE GEOID IS NOT NULL GROUP BY GEOID) o ON o.GEOID = a.GEOID)
+GROUP BY ALL""",
+        "committee_agency_view": SPATIAL_CTES + f"""
+SELECT l.GEOID, l.rep_name, l.PARTY, l.district_pretty, s.total_obligation AS obligation,
+  CASE WHEN list_contains(l.committees, 'armed_services') THEN 1 ELSE 0 END AS on_committee,
+  {_label('s.total_obligation')} AS label
+FROM layer l LEFT JOIN (SELECT * FROM agency_summary WHERE agency = 'DEPT OF THE ARMY') s ON s.GEOID = l.GEOID
+WHERE l.GEOID IS NOT NULL""",
+        "committee_district_obligations": SPATIAL_CTES + """
+SELECT committee, count(*) AS districts, CAST(sum(total_obligation) AS DECIMAL(38,2)) AS total_obligation,
+  CAST(sum(total_obligation) AS DOUBLE) / (SELECT CAST(sum(total_obligation) AS DOUBLE) FROM summary) AS share
+FROM (SELECT l.GEOID, unnest(l.committees) AS committee FROM layer l WHERE l.GEOID IS NOT NULL) m
+LEFT JOIN summary s ON s.GEOID = m.GEOID GROUP BY committee""",
+    }
+)
