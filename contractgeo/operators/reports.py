@@ -121,7 +121,10 @@ def reported_vs_located_district(enriched: DataFrame, assignments: DataFrame, la
     offices = layer.where(F.col("GEOID").isNotNull()).groupBy("GEOID").agg(F.min("OFFICE_ID").alias("OFFICE_ID"))
     located = F.concat(F.substring("OFFICE_ID", 1, 2), F.lit("-"), F.substring("OFFICE_ID", -2, 2))
     points = assignments.join(F.broadcast(offices), "GEOID", "left").select("lon", "lat", located.alias("located"))
-    rows = enriched.select(F.col("prime_award_transaction_recipient_cd_current").alias("reported"), "lon", "lat")
+    # Counted per (reported, coordinate) before the join, so heavily repeated sites collapse map-side.
+    rows = enriched.groupBy(F.col("prime_award_transaction_recipient_cd_current").alias("reported"), "lon", "lat").agg(
+        F.count("*").alias("n")
+    )
     rows = rows.join(points, ["lon", "lat"], "left")
-    per = rows.groupBy("reported", "located").agg(F.count("*").alias("transactions"))
+    per = rows.groupBy("reported", "located").agg(F.sum("n").alias("transactions"))
     return per.withColumn("agree", F.coalesce(F.col("reported") == F.col("located"), F.lit(False)))

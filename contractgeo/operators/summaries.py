@@ -34,15 +34,21 @@ def with_district(enriched: DataFrame, assignments: DataFrame) -> DataFrame:
     return enriched.join(placed, ["lon", "lat"], "inner")
 
 
-def district_facts(located: DataFrame, agency_col: str = "awarding_sub_agency_name") -> DataFrame:
-    """Sum, row count and valid-amount presence per (GEOID, agency, uei, name, award)."""
-    return located.groupBy(
-        "GEOID",
-        F.col(agency_col).alias("agency"),
-        "clean_uei",
-        "clean_name",
-        "contract_award_unique_key",
-    ).agg(F.sum(amount()).alias("amt"), F.count("*").alias("n"))
+def district_facts(window_rows: DataFrame, assignments: DataFrame, agency_col: str = "awarding_sub_agency_name") -> DataFrame:
+    """Sum and row count per (GEOID, agency, uei, name, award).
+
+    Rows are first reduced per coordinate at that grain with map-side partial aggregation,
+    so a recipient holding a large share of rows at a few sites becomes a handful of rows
+    before the join to districts; only then are coordinates replaced by their GEOID.
+    """
+    dims = [F.col(agency_col).alias("agency"), "clean_uei", "clean_name", "contract_award_unique_key"]
+    per_point = window_rows.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).groupBy("lon", "lat", *dims).agg(
+        F.sum(amount()).alias("amt"), F.count("*").alias("n")
+    )
+    placed = per_point.join(assignments.where(F.col("GEOID").isNotNull()), ["lon", "lat"], "inner")
+    return placed.groupBy("GEOID", "agency", "clean_uei", "clean_name", "contract_award_unique_key").agg(
+        F.sum("amt").alias("amt"), F.sum("n").alias("n")
+    )
 
 
 def _top(facts: DataFrame, group: list[str], name: str, out_name: str) -> DataFrame:

@@ -105,15 +105,19 @@ class ContractChain:
     def window(self) -> DataFrame:
         return summaries.congress_window(self.enriched, self.congress)
 
+    @cached_property
+    def window_assignments(self) -> DataFrame:
+        """Districts of the coordinates actioned in the window (only those points are located)."""
+        return spatial.assign_district(self.window.select("lon", "lat"), self.layer)
+
     @cached_property
     def window_placed(self) -> DataFrame:
-        """Window rows with the district of their coordinate (points of the window only)."""
-        points = spatial.assign_district(self.window.select("lon", "lat"), self.layer)
-        return summaries.with_district(self.window, points)
+        """Window rows with the district of their coordinate."""
+        return summaries.with_district(self.window, self.window_assignments)
 
     @cached_property
     def facts(self) -> DataFrame:
-        return summaries.district_facts(self.window_placed)
+        return summaries.district_facts(self.window, self.window_assignments)
 
     @cached_property
     def summary(self) -> DataFrame:

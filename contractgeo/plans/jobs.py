@@ -333,7 +333,7 @@ def reported_vs_located_district(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_recipients_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_recipients_per_district(_chain(spark, data_dir).window_placed)
+    return sketches.approx_recipients_per_district(_chain(spark, data_dir).facts)
 
 
 def approx_obligation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

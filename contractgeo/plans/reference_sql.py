@@ -425,3 +425,69 @@ FROM (SELECT l.GEOID, unnest(l.committees) AS committee FROM layer l WHERE l.GEO
 LEFT JOIN summary s ON s.GEOID = m.GEOID GROUP BY committee""",
     }
 )
+
+
+def _orient(ax: str, ay: str, bx: str, by: str, cx: str, cy: str) -> str:
+    dx1, dy1, dx2, dy2 = f"({bx} - {ax})", f"({by} - {ay})", f"({cx} - {ax})", f"({cy} - {ay})"
+    cross = f"({dx1} * {dy2} - {dy1} * {dx2})"
+    tol = f"(1e-12 * (abs({dx1}) + abs({dy1})) * (abs({dx2}) + abs({dy2})))"
+    return f"(CASE WHEN {cross} > {tol} THEN 1 WHEN {cross} < -{tol} THEN -1 ELSE 0 END)"
+
+
+def _touch_or_cross(a: str, b: str) -> str:
+    o1 = _orient(f"{a}.x1", f"{a}.y1", f"{a}.x2", f"{a}.y2", f"{b}.x1", f"{b}.y1")
+    o2 = _orient(f"{a}.x1", f"{a}.y1", f"{a}.x2", f"{a}.y2", f"{b}.x2", f"{b}.y2")
+    o3 = _orient(f"{b}.x1", f"{b}.y1", f"{b}.x2", f"{b}.y2", f"{a}.x1", f"{a}.y1")
+    o4 = _orient(f"{b}.x1", f"{b}.y1", f"{b}.x2", f"{b}.y2", f"{a}.x2", f"{a}.y2")
+    boxes = (
+        f"greatest({a}.x1, {a}.x2) >= least({b}.x1, {b}.x2) AND greatest({b}.x1, {b}.x2) >= least({a}.x1, {a}.x2) AND "
+        f"greatest({a}.y1, {a}.y2) >= least({b}.y1, {b}.y2) AND greatest({b}.y1, {b}.y2) >= least({a}.y1, {a}.y2)"
+    )
+    return f"(({boxes}) AND (({o1} != {o2} AND {o3} != {o4}) OR ({o1} = 0 AND {o2} = 0 AND {o3} = 0 AND {o4} = 0)))"
+
+
+VALIDATED = f"""
+WITH rep AS (SELECT OBJECTID, GEOID, {REPAIRED} AS fixed, CAST(len(rings) - len({REPAIRED}) AS INTEGER) AS n_rings_dropped FROM districts),
+ring_rows AS (SELECT OBJECTID, ri, fixed[ri] AS ring FROM rep, range(1, len(fixed) + 1) t(ri)),
+edges AS (SELECT OBJECTID, ri, i AS ei, len(ring) - 1 AS n, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2,
+  ring[i + 1][2] AS y2 FROM ring_rows, range(1, len(ring)) t(i)),
+crossing AS (SELECT DISTINCT a.OBJECTID FROM edges a JOIN edges b ON a.OBJECTID = b.OBJECTID AND a.ri = b.ri
+  AND a.ei + 1 < b.ei AND NOT (a.ei = 1 AND b.ei = a.n) WHERE {_touch_or_cross('a', 'b')})
+SELECT r.OBJECTID, r.GEOID, r.fixed AS rings, (c.OBJECTID IS NOT NULL OR len(r.fixed) = 0) AS invalid, r.n_rings_dropped
+FROM rep r LEFT JOIN crossing c ON c.OBJECTID = r.OBJECTID"""
+
+_CLOSED_RING = "(CASE WHEN len(rings[ri]) > 0 AND rings[ri][1] != rings[ri][-1] THEN list_append(rings[ri], rings[ri][1]) ELSE rings[ri] END)"
+ASSEMBLED = f"""
+WITH rr AS (SELECT OBJECTID, CAST(ri - 1 AS INTEGER) AS ring_index, {_CLOSED_RING} AS ring FROM districts, range(1, len(rings) + 1) t(ri)),
+kept AS (
+  SELECT *, coalesce(list_sum(list_transform(range(1, len(ring)),
+    lambda i: ring[i][1] * ring[i + 1][2] - ring[i + 1][1] * ring[i][2])), 0) / 2 AS signed
+  FROM rr WHERE len(list_distinct(ring)) >= 3),
+classified AS (SELECT OBJECTID, ring_index, CASE WHEN signed < 0 THEN 'shell' ELSE 'hole' END AS role, abs(signed) AS area, ring FROM kept),
+shell_edges AS (
+  SELECT OBJECTID, ring_index AS s_idx, area AS s_area,
+    CASE WHEN low THEN p ELSE q END AS a, CASE WHEN low THEN q ELSE p END AS b FROM (
+      SELECT OBJECTID, ring_index, area, ring[i] AS p, ring[i + 1] AS q,
+        (ring[i][2] < ring[i + 1][2] OR (ring[i][2] = ring[i + 1][2] AND ring[i][1] <= ring[i + 1][1])) AS low
+      FROM classified, range(1, len(ring)) t(i) WHERE role = 'shell')),
+holes AS (SELECT OBJECTID, ring_index AS h_idx, ring[1][1] AS x, ring[1][2] AS y FROM classified WHERE role = 'hole'),
+inside AS (
+  SELECT h.OBJECTID, h.h_idx, e.s_idx, e.s_area FROM holes h JOIN shell_edges e ON e.OBJECTID = h.OBJECTID
+    AND e.a[2] <= h.y AND h.y < e.b[2] AND h.x < e.a[1] + (h.y - e.a[2]) * (e.b[1] - e.a[1]) / (e.b[2] - e.a[2])
+  GROUP BY ALL HAVING count(*) % 2 = 1),
+parent AS (SELECT OBJECTID, h_idx, arg_min_null(s_idx, [s_area, s_idx]) AS shell_index FROM inside GROUP BY ALL)
+SELECT c.OBJECTID, c.ring_index, c.role, c.area, CAST(p.shell_index AS INTEGER) AS shell_index
+FROM classified c LEFT JOIN parent p ON p.OBJECTID = c.OBJECTID AND p.h_idx = c.ring_index"""
+
+REFERENCE_SQL.update(
+    {
+        "validate_polygons": VALIDATED,
+        "assemble_polygons": ASSEMBLED,
+        "district_checks": f"""
+WITH v AS ({VALIDATED}), layer AS ({LAYER})
+SELECT count(*) AS districts, count(DISTINCT l.GEOID) AS distinct_geoids,
+  count(DISTINCT CASE WHEN l.rep_name != '' THEN l.rep_name END) AS representatives,
+  count(*) FILTER (WHERE coalesce(v.invalid, false)) AS invalid_geometries
+FROM layer l LEFT JOIN v ON v.OBJECTID = l.OBJECTID""",
+    }
+)
