@@ -216,3 +216,13 @@ def locate_recipients(master: DataFrame, geocoded: DataFrame, history: DataFrame
     )
     joined = locations.join(coords, null_safe_on(locations, coords, ADDRESS_KEYS, [f"_a_{k}" for k in ADDRESS_KEYS]), "left")
     return joined.select(*LOCATION_KEYS, "lat", "lon", "match")
+
+
+def resolve_batches(batches: DataFrame, resolver, result_schema: str) -> DataFrame:
+    """Run a caller's resolver (pandas DataFrame in, DataFrame out) once per request batch.
+
+    Batches hold at most 10,000 addresses, so each group is bounded; Spark runs batches in
+    parallel up to the number of tasks, which also caps concurrent calls to an external
+    service. Results should be appended to a ledger before use, since Spark may rerun a task.
+    """
+    return batches.groupBy("batch_id").applyInPandas(resolver, result_schema)

@@ -491,3 +491,16 @@ SELECT count(*) AS districts, count(DISTINCT l.GEOID) AS distinct_geoids,
 FROM layer l LEFT JOIN v ON v.OBJECTID = l.OBJECTID""",
     }
 )
+
+REFERENCE_SQL.update(
+    {
+        "replace_fiscal_year": WITH_MASTER + "SELECT * FROM master",
+        "streaming_new_addresses": f"""
+WITH cleaned AS (
+  SELECT {CLEAN_KEYS} FROM (SELECT {_NULLED}, archive_name FROM contract_actions) WHERE {US_ROW})
+SELECT DISTINCT clean_address AS address, clean_city AS city, clean_state AS state, clean_zip AS zip FROM cleaned m
+WHERE NOT EXISTS (SELECT 1 FROM geocoded_history h WHERE h.clean_address IS NOT DISTINCT FROM m.clean_address
+  AND h.clean_city IS NOT DISTINCT FROM m.clean_city AND h.clean_state IS NOT DISTINCT FROM m.clean_state
+  AND h.clean_zip IS NOT DISTINCT FROM m.clean_zip)""",
+    }
+)
