@@ -8,10 +8,8 @@ they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contractgeo.functions.numbers import amount
 from contractgeo.operators import cascade as cas
 from contractgeo.operators import districts as dis
 from contractgeo.operators import geocode as geo
@@ -19,9 +17,8 @@ from contractgeo.operators import geometry, ingest, reports, sketches, spatial,
 from contractgeo.operators.prediction import address_match_prediction as predict_matches
 from contractgeo.operators.store import GeocodeLedger, MasterStore
 from contractgeo.plans.chain import ContractChain
-from contractgeo.schemas import ADDRESS_KEYS, LOCATION_KEYS, MASTER_COLUMNS
+from contractgeo.schemas import ADDRESS_KEYS, MASTER_COLUMNS
 from contractgeo.session import new_work_dir
-from contractgeo.sources import gazetteers
 
 DEFAULT_AGENCY = "DEPT OF THE ARMY"
 DEFAULT_COMMITTEE = "armed_services"

@@ -8,15 +8,10 @@ archive (by the date in its name) wins for each transaction key, whatever order
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from contractgeo.functions.dates import archive_date
 from contractgeo.functions.numbers import amount
@@ -102,41 +97,25 @@ class StreamingMaster:
 
 # ---- running district totals ------------------------------------------------------------
 
-_DELTA_SCHEMA = "cd string, d_rows long, d_valid long, d_amount string"
-_STATE_SCHEMA = "has_date boolean, archive_date string, content string, cd string, amount string"
-
+def _version_key(v):
+    """Versions order by dated-ness, archive date and content hash; cd and amount ride along."""
+    return F.struct(v["has_date"], v["archive_date"], v["content"], v["cd"], v["amount"])
 
-def _version_order(v) -> tuple:
-    """Dated archives beat undated ones, then the newer date, then the content hash."""
-    return (bool(v[0]), v[1] or "", v[2] or "")
 
-
-def _track_newest(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one transaction; emit a retraction and an addition when it changes."""
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            candidate = (bool(row.has_date), row.archive_date, row.content, row.cd, row.amount)
-            if best is None or _version_order(candidate) > _version_order(best):
-                best = candidate
-    if best is None or (old is not None and _version_order(best) == _version_order(old)):
-        return
-    out = []
-    if old is not None:
-        old_amount = old[4]
-        out.append((old[3], -1, -1 if old_amount is not None else 0, None if old_amount is None else str(-Decimal(old_amount))))
-    out.append((best[3], 1, 1 if best[4] is not None else 0, best[4]))
-    state.update(best)
-    yield pd.DataFrame(out, columns=["cd", "d_rows", "d_valid", "d_amount"])
+def _amount_of(side: str):
+    return F.col(f"{side}.amount").cast("decimal(38,2)")
 
 
 class StreamingDistrictTotals:
     """Running transactions and obligation per reported district.
 
-    The state store keeps the current version of every transaction key; a late or newer row
-    for a counted key produces a retraction of the old contribution and the new one. Each
-    micro-batch folds its deltas into a small versioned totals table.
+    A streaming aggregation keeps, per transaction key, the set of versions seen so far, each
+    tagged with the timestamp of the micro-batch it arrived in (``current_timestamp`` is fixed
+    per micro-batch and restored when a batch is replayed). For every key a batch touches,
+    the update output therefore holds both the newest version now and the newest version
+    before this batch; when they differ, the old contribution is retracted and the new one
+    added. All of it runs in the JVM; each micro-batch folds its deltas into a small versioned
+    totals table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -153,9 +132,31 @@ class StreamingDistrictTotals:
         last = prior.agg(F.max("batch")).first()[0]
         return None if last is None else prior.where(F.col("batch") == last).drop("batch")
 
-    def _apply(self, deltas: DataFrame, batch_id: int) -> None:
-        change = deltas.groupBy("cd").agg(
-            F.sum("d_rows").alias("rows"), F.sum("d_valid").alias("valid"), F.sum(F.col("d_amount").cast("decimal(38,2)")).alias("amount")
+    @staticmethod
+    def _deltas(updated: DataFrame) -> DataFrame:
+        versions = F.col("versions")
+        batch_ts = F.array_max(F.transform(versions, lambda v: v["ts"]))
+        newest = F.array_max(F.transform(versions, _version_key))
+        before = F.array_max(F.transform(F.filter(versions, lambda v: v["ts"] < batch_ts), _version_key))
+        keyed = updated.select(newest.alias("new"), before.alias("old"))
+        same = keyed["old"].isNotNull() & (
+            F.struct(keyed["old.has_date"], keyed["old.archive_date"], keyed["old.content"])
+            == F.struct(keyed["new.has_date"], keyed["new.archive_date"], keyed["new.content"])
+        )
+        changed = keyed.where(~same)
+        added = changed.select(
+            F.col("new.cd").alias("cd"), F.lit(1).alias("d_rows"),
+            F.col("new.amount").isNotNull().cast("int").alias("d_valid"), _amount_of("new").alias("d_amount"),
+        )
+        retracted = changed.where(F.col("old").isNotNull()).select(
+            F.col("old.cd").alias("cd"), F.lit(-1).alias("d_rows"),
+            (-F.col("old.amount").isNotNull().cast("int")).alias("d_valid"), (-_amount_of("old")).alias("d_amount"),
+        )
+        return added.unionByName(retracted)
+
+    def _apply(self, updated: DataFrame, batch_id: int) -> None:
+        change = self._deltas(updated).groupBy("cd").agg(
+            F.sum("d_rows").alias("rows"), F.sum("d_valid").alias("valid"), F.sum("d_amount").alias("amount")
         )
         previous = self._previous(batch_id)
         if previous is not None:
@@ -167,16 +168,17 @@ class StreamingDistrictTotals:
     def run(self, stream: DataFrame, available_now: bool = True):
         rows = prepared_rows(stream).select(
             KEY,
-            F.col("_archive_date").isNotNull().alias("has_date"),
-            F.col("_archive_date").cast("string").alias("archive_date"),
-            F.col("_content").alias("content"),
-            F.col("prime_award_transaction_recipient_cd_current").alias("cd"),
-            amount().cast("string").alias("amount"),
-        )
-        deltas = rows.groupBy(KEY).applyInPandasWithState(
-            _track_newest, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            F.struct(
+                F.col("_archive_date").isNotNull().alias("has_date"),
+                F.col("_archive_date").alias("archive_date"),
+                F.col("_content").alias("content"),
+                F.col("prime_award_transaction_recipient_cd_current").alias("cd"),
+                amount().cast("string").alias("amount"),
+                F.current_timestamp().alias("ts"),
+            ).alias("v"),
         )
-        writer = deltas.writeStream.foreachBatch(self._apply).option("checkpointLocation", self.checkpoint_dir)
+        updated = rows.groupBy(KEY).agg(F.collect_set("v").alias("versions"))
+        writer = updated.writeStream.outputMode("update").foreachBatch(self._apply).option("checkpointLocation", self.checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
