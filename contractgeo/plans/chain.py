@@ -37,8 +37,8 @@ class ContractChain:
         self._history = history
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Written once per run when materialization is on: the cleaned master, the location
-        tables and the geocoded master are the artifacts later steps read repeatedly."""
+        """Written once per run when materialization is on: the location tables and the
+        geocoded master are the artifacts later steps read repeatedly."""
         return materialize(df, name) if self.materialize_tables else df
 
     def table(self, name: str) -> DataFrame:
@@ -51,7 +51,12 @@ class ContractChain:
 
     @cached_property
     def master(self) -> DataFrame:
-        return self._keep(ingest.master_rows(self.table("contract_actions"), self.chosen_archives), "master")
+        """Cleaned master rows, derived from the raw scan each time they are read.
+
+        Every consumer reads a column subset, and the raw Parquet scan prunes columns as well
+        as a written master would, so writing the full-width master here would only add I/O.
+        """
+        return ingest.master_rows(self.table("contract_actions"), self.chosen_archives)
 
     @cached_property
     def history(self) -> DataFrame:
