@@ -159,13 +159,21 @@ def previous_imputed(history: DataFrame) -> DataFrame:
     )
 
 
-def enrich_transactions(master: DataFrame, cascade: DataFrame, imputed: DataFrame, null_safe: bool = True) -> DataFrame:
+def enrich_transactions(
+    master: DataFrame,
+    cascade: DataFrame,
+    imputed: DataFrame,
+    null_safe: bool = True,
+    hot_key_rows: int | None = None,
+) -> DataFrame:
     """Every master row with lat, lon, match and match_rank.
 
     This run's coordinate (joined on the eight location keys) beats an earlier imputed one
     (joined on the four address keys); the label follows the winner. ``null_safe=False``
-    makes NULL keys never match. Both joins are shuffled; a hot recipient site is handled by
-    AQE's skew-join splitting of the transaction side.
+    makes NULL keys never match. With ``hot_key_rows`` set, locations carrying more rows
+    than that are joined by broadcast (see ``split_hot_join``) so a recipient holding a large
+    share of all transactions never lands in one shuffle partition; otherwise both joins are
+    shuffled and AQE's skew-join splitting handles heavy partitions.
     """
     new = cascade.select(*[F.col(k).alias(f"_n_{k}") for k in LOCATION_KEYS], F.col("lat").alias("_n_lat"), F.col("lon").alias("_n_lon"), F.col("match").alias("_n_match"))
     old = imputed.select(*[F.col(k).alias(f"_o_{k}") for k in ADDRESS_KEYS], F.col("lat").alias("_o_lat"), F.col("lon").alias("_o_lon"), F.col("match").alias("_o_match"))
@@ -179,7 +187,13 @@ def enrich_transactions(master: DataFrame, cascade: DataFrame, imputed: DataFram
             c = t if c is None else c & t
         return c
 
-    step = master.join(new, cond(master, new, MASTER_LOCATION_COLUMNS, [f"_n_{k}" for k in LOCATION_KEYS]), "left")
+    new_keys = [f"_n_{k}" for k in LOCATION_KEYS]
+    if hot_key_rows is not None and null_safe:
+        from contractgeo.operators.skew import split_hot_join
+
+        step = split_hot_join(master, new, MASTER_LOCATION_COLUMNS, new_keys, threshold=hot_key_rows)
+    else:
+        step = master.join(new, cond(master, new, MASTER_LOCATION_COLUMNS, new_keys), "left")
     step = step.join(old, cond(step, old, MASTER_ADDRESS_KEYS, [f"_o_{k}" for k in ADDRESS_KEYS]), "left")
     has_new = F.col("_n_lat").isNotNull()
     has_old = F.col("_o_lat").isNotNull()

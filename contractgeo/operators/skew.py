@@ -1,0 +1,41 @@
+"""Joins that keep very heavy keys out of any single shuffle partition."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from contractgeo.operators.geocode import null_safe_on
+
+HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
+
+
+def split_hot_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_keys: list[str],
+    small_keys: list[str],
+    threshold: int = HOT_KEY_ROWS,
+    max_hot: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Left join ``big`` to ``small`` (unique on its keys, NULL equal to NULL), hot keys apart.
+
+    Keys carrying more than ``threshold`` rows of ``big`` (at most ``max_hot`` of them, the
+    heaviest) are answered by broadcasting their few rows of ``small``; all other rows take a
+    normal shuffle join. The key counts come from an aggregation with map-side partial
+    counts, so no key's rows are ever gathered in one task, and the broadcast side is bounded
+    by ``max_hot`` rows whatever the data size.
+    """
+    counts = big.groupBy(*big_keys).count().where(F.col("count") > threshold)
+    hot = counts.orderBy(F.col("count").desc()).limit(max_hot).select(
+        *[F.col(k).alias(f"_hot_{i}") for i, k in enumerate(big_keys)]
+    ).withColumn("_is_hot", F.lit(True))
+    hot_names = [f"_hot_{i}" for i in range(len(big_keys))]
+    marked = big.join(F.broadcast(hot), null_safe_on(big, hot, big_keys, hot_names), "left").drop(*hot_names)
+    hot_small = small.join(F.broadcast(hot), null_safe_on(small, hot, small_keys, hot_names), "left_semi")
+    hot_rows = marked.where(F.col("_is_hot")).drop("_is_hot")
+    cold_rows = marked.where(F.col("_is_hot").isNull()).drop("_is_hot")
+    hot_part = hot_rows.join(F.broadcast(hot_small), null_safe_on(hot_rows, hot_small, big_keys, small_keys), "left")
+    cold_part = cold_rows.join(small, null_safe_on(cold_rows, small, big_keys, small_keys), "left")
+    return hot_part.unionByName(cold_part)

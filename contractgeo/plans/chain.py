@@ -16,6 +16,7 @@ from contractgeo.operators import cascade as cas
 from contractgeo.operators import districts as dis
 from contractgeo.operators import geocode as geo
 from contractgeo.operators import ingest, spatial, summaries
+from contractgeo.operators.skew import HOT_KEY_ROWS
 from contractgeo.sources import gazetteers
 from contractgeo.session import materialize
 from contractgeo.sources.tables import read_table
@@ -94,7 +95,9 @@ class ContractChain:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self._keep(cas.enrich_transactions(self.master, self.cascade, self.imputed), "geocoded-master")
+        return self._keep(
+            cas.enrich_transactions(self.master, self.cascade, self.imputed, hot_key_rows=HOT_KEY_ROWS), "geocoded-master"
+        )
 
     # ---- districts -------------------------------------------------------------------
     @cached_property
