@@ -87,3 +87,32 @@ def test_match_prediction_beats_chance_on_held_out_rows(spark, sf001):
     acc = holdout_accuracy(predictions).first()
     assert acc.n > 0
     assert acc.accuracy >= acc.majority_accuracy - 0.05
+
+
+def test_geojson_features_parse_back(spark, sf0001):
+    import json
+
+    from contractgeo.operators import districts as dis
+
+    c = ContractChain(spark, sf0001)
+    vocabulary = dis.committee_vocabulary(c.table("districts"))
+    layer = {r.GEOID: r for r in c.layer.collect()}
+    features = jobs.export_district_layer(spark, sf0001).collect()
+    assert len(features) == len(layer)
+    for row in features:
+        f = json.loads(row.feature)
+        source = layer[row.GEOID]
+        assert f["type"] == "Feature" and f["geometry"]["type"] == "Polygon"
+        assert f["geometry"]["coordinates"] == [[list(v) for v in ring] for ring in source.rings]
+        assert f["properties"]["rep_name"] == source.rep_name and f["properties"]["district_pretty"] == source.district_pretty
+        assert {k for k in vocabulary if f["properties"][k] == 1} == set(source.committees)
+
+
+def test_pivot_conserves_totals(spark, sf001):
+    pivot = jobs.district_agency_pivot(spark, sf001)
+    summary = {r.GEOID: r.total_obligation for r in ContractChain(spark, sf001).summary.collect()}
+    total_cols = [c for c in pivot.columns if c.endswith("__total")]
+    assert total_cols
+    for r in pivot.collect():
+        got = sum((r[c] or 0) for c in total_cols)
+        assert got == (summary[r.GEOID] or 0)
