@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from contractgeo.functions.county import county_key
 from contractgeo.operators.geocode import null_safe_on, smallest_point
+from contractgeo.operators.skew import split_hot_join
 from contractgeo.schemas import (
     ADDRESS_KEYS,
     COUNTY_TIER,
@@ -189,12 +190,14 @@ def enrich_transactions(
 
     new_keys = [f"_n_{k}" for k in LOCATION_KEYS]
     if hot_key_rows is not None and null_safe:
-        from contractgeo.operators.skew import split_hot_join
-
         step = split_hot_join(master, new, MASTER_LOCATION_COLUMNS, new_keys, threshold=hot_key_rows)
     else:
         step = master.join(new, cond(master, new, MASTER_LOCATION_COLUMNS, new_keys), "left")
-    step = step.join(old, cond(step, old, MASTER_ADDRESS_KEYS, [f"_o_{k}" for k in ADDRESS_KEYS]), "left")
+    old_keys = [f"_o_{k}" for k in ADDRESS_KEYS]
+    if hot_key_rows is not None and null_safe:
+        step = split_hot_join(step, old, MASTER_ADDRESS_KEYS, old_keys, threshold=hot_key_rows, count_source=master)
+    else:
+        step = step.join(old, cond(step, old, MASTER_ADDRESS_KEYS, old_keys), "left")
     has_new = F.col("_n_lat").isNotNull()
     has_old = F.col("_o_lat").isNotNull()
     out = step.select(

@@ -18,6 +18,7 @@ def split_hot_join(
     small_keys: list[str],
     threshold: int = HOT_KEY_ROWS,
     max_hot: int = MAX_HOT_KEYS,
+    count_source: DataFrame | None = None,
 ) -> DataFrame:
     """Left join ``big`` to ``small`` (unique on its keys, NULL equal to NULL), hot keys apart.
 
@@ -25,9 +26,12 @@ def split_hot_join(
     heaviest) are answered by broadcasting their few rows of ``small``; all other rows take a
     normal shuffle join. The key counts come from an aggregation with map-side partial
     counts, so no key's rows are ever gathered in one task, and the broadcast side is bounded
-    by ``max_hot`` rows whatever the data size.
+    by ``max_hot`` rows whatever the data size. ``count_source`` (rows with the same key
+    columns, e.g. the input of an earlier join) can stand in for ``big`` when counting, so a
+    chain of joins is not evaluated twice.
     """
-    counts = big.groupBy(*big_keys).count().where(F.col("count") > threshold)
+    source = count_source if count_source is not None else big
+    counts = source.groupBy(*big_keys).count().where(F.col("count") > threshold)
     hot = counts.orderBy(F.col("count").desc()).limit(max_hot).select(
         *[F.col(k).alias(f"_hot_{i}") for i, k in enumerate(big_keys)]
     ).withColumn("_is_hot", F.lit(True))
