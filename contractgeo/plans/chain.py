@@ -95,8 +95,11 @@ class ContractChain:
 
     @cached_property
     def enriched(self) -> DataFrame:
+        # No key can hold more rows than the table, so hot-key splitting is only planned when
+        # the raw table (counted from Parquet metadata) exceeds the threshold.
+        hot = HOT_KEY_ROWS if self.table("contract_actions").count() > HOT_KEY_ROWS else None
         return self._keep(
-            cas.enrich_transactions(self.master, self.cascade, self.imputed, hot_key_rows=HOT_KEY_ROWS), "geocoded-master"
+            cas.enrich_transactions(self.master, self.cascade, self.imputed, hot_key_rows=hot), "geocoded-master"
         )
 
     # ---- districts -------------------------------------------------------------------
