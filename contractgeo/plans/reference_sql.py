@@ -504,3 +504,54 @@ WHERE NOT EXISTS (SELECT 1 FROM geocoded_history h WHERE h.clean_address IS NOT
   AND h.clean_zip IS NOT DISTINCT FROM m.clean_zip)""",
     }
 )
+
+
+def _proper(a: str, b: str) -> str:
+    o1 = _orient(f"{a}.x1", f"{a}.y1", f"{a}.x2", f"{a}.y2", f"{b}.x1", f"{b}.y1")
+    o2 = _orient(f"{a}.x1", f"{a}.y1", f"{a}.x2", f"{a}.y2", f"{b}.x2", f"{b}.y2")
+    o3 = _orient(f"{b}.x1", f"{b}.y1", f"{b}.x2", f"{b}.y2", f"{a}.x1", f"{a}.y1")
+    o4 = _orient(f"{b}.x1", f"{b}.y1", f"{b}.x2", f"{b}.y2", f"{a}.x2", f"{a}.y2")
+    return f"({o1} * {o2} < 0 AND {o3} * {o4} < 0)"
+
+
+def _strictly_inside(points: str, pid: str, edges: str, eid: str) -> str:
+    """Pairs (point id, polygon id) where the point is inside by ray parity and on no edge."""
+    return f"""
+SELECT p.{pid}, p.x, p.y, e.{eid} FROM {points} p JOIN {edges} e ON
+  (e.a[2] <= p.y AND p.y < e.b[2] AND p.x < e.a[1] + (p.y - e.a[2]) * (e.b[1] - e.a[1]) / (e.b[2] - e.a[2]))
+  OR (abs((e.b[1] - e.a[1]) * (p.y - e.a[2]) - (e.b[2] - e.a[2]) * (p.x - e.a[1]))
+      / greatest(sqrt((e.b[1] - e.a[1]) * (e.b[1] - e.a[1]) + (e.b[2] - e.a[2]) * (e.b[2] - e.a[2])), 1e-300) <= 1e-9
+    AND p.x BETWEEN least(e.a[1], e.b[1]) - 1e-9 AND greatest(e.a[1], e.b[1]) + 1e-9
+    AND p.y BETWEEN e.a[2] - 1e-9 AND e.b[2] + 1e-9)
+GROUP BY ALL
+HAVING sum(CASE WHEN e.a[2] <= p.y AND p.y < e.b[2]
+    AND p.x < e.a[1] + (p.y - e.a[2]) * (e.b[1] - e.a[1]) / (e.b[2] - e.a[2]) THEN 1 ELSE 0 END) % 2 = 1
+  AND NOT bool_or(abs((e.b[1] - e.a[1]) * (p.y - e.a[2]) - (e.b[2] - e.a[2]) * (p.x - e.a[1]))
+      / greatest(sqrt((e.b[1] - e.a[1]) * (e.b[1] - e.a[1]) + (e.b[2] - e.a[2]) * (e.b[2] - e.a[2])), 1e-300) <= 1e-9
+    AND p.x BETWEEN least(e.a[1], e.b[1]) - 1e-9 AND greatest(e.a[1], e.b[1]) + 1e-9
+    AND p.y BETWEEN e.a[2] - 1e-9 AND e.b[2] + 1e-9)"""
+
+
+def _edges_of(table: str, key: str) -> str:
+    return f"""(SELECT {key}, CASE WHEN low THEN p ELSE q END AS a, CASE WHEN low THEN q ELSE p END AS b,
+  p[1] AS x1, p[2] AS y1, q[1] AS x2, q[2] AS y2 FROM (
+  SELECT {key}, ring[i] AS p, ring[i + 1] AS q,
+    (ring[i][2] < ring[i + 1][2] OR (ring[i][2] = ring[i + 1][2] AND ring[i][1] <= ring[i + 1][1])) AS low
+  FROM (SELECT {key}, unnest(rings) AS ring FROM {table}), range(1, len(ring)) t(i)))"""
+
+
+REFERENCE_SQL["lands_in_districts"] = f"""
+WITH lands AS (SELECT land_id, rings FROM ({REFERENCE_SQL['reproject_installations']}) WHERE rings IS NOT NULL),
+polys AS (SELECT GEOID, rings FROM ({LAYER}) WHERE GEOID IS NOT NULL),
+land_edges AS {_edges_of('lands', 'land_id')},
+poly_edges AS {_edges_of('polys', 'GEOID')},
+land_pts AS (SELECT DISTINCT land_id, v[1] AS x, v[2] AS y FROM (SELECT land_id, unnest(flatten(rings)) AS v FROM lands)),
+poly_pts AS (SELECT DISTINCT GEOID, v[1] AS x, v[2] AS y FROM (SELECT GEOID, unnest(flatten(rings)) AS v FROM polys)),
+pairs AS (
+  SELECT land_id, GEOID FROM ({_strictly_inside('land_pts', 'land_id', 'poly_edges', 'GEOID')})
+  UNION SELECT land_id, GEOID FROM ({_strictly_inside('poly_pts', 'GEOID', 'land_edges', 'land_id')})
+  UNION SELECT l.land_id, d.GEOID FROM land_edges l JOIN poly_edges d
+    ON greatest(l.x1, l.x2) >= least(d.x1, d.x2) AND greatest(d.x1, d.x2) >= least(l.x1, l.x2)
+    AND greatest(l.y1, l.y2) >= least(d.y1, d.y2) AND greatest(d.y1, d.y2) >= least(l.y1, l.y2)
+    WHERE {_proper('l', 'd')})
+SELECT p.land_id, i.name, p.GEOID FROM pairs p JOIN installations i ON i.land_id = p.land_id"""
