@@ -51,9 +51,10 @@ def committee_list(c) -> Column:
 def obligation_label(v) -> Column:
     """Legend label: billions with one decimal and a ``B`` from 1e9, else whole millions."""
     v = col_of(v).cast("decimal(38,2)")
-    billions = F.round(v / F.lit(1_000_000_000), 1).cast("decimal(38,1)").cast("string")
+    # Rounded before the division, which keeps only a few decimals and would round a second time.
+    billions = (F.round(v, -8) / F.lit(1_000_000_000)).cast("decimal(38,1)").cast("string")
     billions = F.concat(F.regexp_replace(billions, r"\.0$", ""), F.lit("B"))
-    millions = F.round(v / F.lit(1_000_000), 0).cast("decimal(38,0)").cast("string")
+    millions = (F.round(v, -6) / F.lit(1_000_000)).cast("decimal(38,0)").cast("string")
     return F.when(v.isNull(), F.lit(None).cast("string")).when(
         F.abs(v) >= F.lit(1_000_000_000), billions
     ).otherwise(millions)

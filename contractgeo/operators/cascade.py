@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from contractgeo.functions.county import county_key
 from contractgeo.operators.geocode import null_safe_on, smallest_point
-from contractgeo.operators.skew import split_hot_join
 from contractgeo.schemas import (
     ADDRESS_KEYS,
     COUNTY_TIER,
@@ -27,7 +26,6 @@ from contractgeo.schemas import (
     ZCTA_TIER,
 )
 
-LABEL_RANKS = {label: rank for rank, label in enumerate(MATCH_LABELS)}
 _TIER_RANK_OF_LABEL = {label: rank for rank, label, _ in DONOR_TIERS} | {
     DIRECT_MATCH: 0,
     ZCTA_TIER[1]: ZCTA_TIER[0],
@@ -165,16 +163,13 @@ def enrich_transactions(
     cascade: DataFrame,
     imputed: DataFrame,
     null_safe: bool = True,
-    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Every master row with lat, lon, match and match_rank.
 
     This run's coordinate (joined on the eight location keys) beats an earlier imputed one
     (joined on the four address keys); the label follows the winner. ``null_safe=False``
-    makes NULL keys never match. With ``hot_key_rows`` set, locations carrying more rows
-    than that are joined by broadcast (see ``split_hot_join``) so a recipient holding a large
-    share of all transactions never lands in one shuffle partition; otherwise both joins are
-    shuffled and AQE's skew-join splitting handles heavy partitions.
+    makes NULL keys never match. Adaptive execution splits the locations of a recipient that
+    holds a large share of all rows.
     """
     new = cascade.select(*[F.col(k).alias(f"_n_{k}") for k in LOCATION_KEYS], F.col("lat").alias("_n_lat"), F.col("lon").alias("_n_lon"), F.col("match").alias("_n_match"))
     old = imputed.select(*[F.col(k).alias(f"_o_{k}") for k in ADDRESS_KEYS], F.col("lat").alias("_o_lat"), F.col("lon").alias("_o_lon"), F.col("match").alias("_o_match"))
@@ -189,15 +184,9 @@ def enrich_transactions(
         return c
 
     new_keys = [f"_n_{k}" for k in LOCATION_KEYS]
-    if hot_key_rows is not None and null_safe:
-        step = split_hot_join(master, new, MASTER_LOCATION_COLUMNS, new_keys, threshold=hot_key_rows)
-    else:
-        step = master.join(new, cond(master, new, MASTER_LOCATION_COLUMNS, new_keys), "left")
+    step = master.join(new, cond(master, new, MASTER_LOCATION_COLUMNS, new_keys), "left")
     old_keys = [f"_o_{k}" for k in ADDRESS_KEYS]
-    if hot_key_rows is not None and null_safe:
-        step = split_hot_join(step, old, MASTER_ADDRESS_KEYS, old_keys, threshold=hot_key_rows, count_source=master)
-    else:
-        step = step.join(old, cond(step, old, MASTER_ADDRESS_KEYS, old_keys), "left")
+    step = step.join(old, cond(step, old, MASTER_ADDRESS_KEYS, old_keys), "left")
     has_new = F.col("_n_lat").isNotNull()
     has_old = F.col("_o_lat").isNotNull()
     out = step.select(

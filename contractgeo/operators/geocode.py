@@ -92,12 +92,16 @@ def address_batches(with_ids: DataFrame, limit: int = BATCH_LIMIT, buckets: int
 def write_request_files(batches: DataFrame, folder: str) -> None:
     """Headerless request CSVs, one folder per batch, columns id, street, city, state, zip."""
     (
-        batches.select("batch_id", F.col("address_id").alias("id"), "street", "city", "state", "zip")
+        batches.select("batch_id", "line", F.col("address_id").alias("id"), "street", "city", "state", "zip")
         .repartition("batch_id")
+        .sortWithinPartitions("batch_id", "line")
+        .drop("line")
         .write.mode("errorifexists")
         .partitionBy("batch_id")
         .option("header", "false")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(folder)
     )
 

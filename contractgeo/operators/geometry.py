@@ -117,15 +117,6 @@ def orientation(ax, ay, bx, by, cx, cy) -> Column:
     return F.when(cross > tol, 1).when(cross < -tol, -1).otherwise(0)
 
 
-def segments_cross_properly(a, b) -> Column:
-    """Both segments pass strictly through each other (touching or overlapping is not enough)."""
-    o1 = orientation(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"])
-    o2 = orientation(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"])
-    o3 = orientation(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"])
-    o4 = orientation(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"])
-    return (o1 * o2 < 0) & (o3 * o4 < 0)
-
-
 def segments_touch_or_cross(a, b) -> Column:
     """Segments share at least one point, including touching and collinear overlap."""
     o1 = orientation(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"])

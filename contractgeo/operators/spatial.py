@@ -5,13 +5,13 @@ band. A point first meets only the rings whose box covers it (equi-join on cell)
 those rings' edges in its band (equi-join on ring and band), and counts crossings of a ray
 going east. An odd total over all rings of a polygon means inside, which handles holes and
 islands. The lower endpoint of an edge is inclusive and the upper exclusive, so a point on a
-shared border belongs to exactly one side. Polygon tables are fixed in size; they are
-broadcast after a row-count check, so the growing point side is never shuffled for the join.
+shared border belongs to exactly one side. Adaptive execution broadcasts the
+polygon side when it is small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contractgeo.operators.geometry import (
@@ -19,16 +19,15 @@ from contractgeo.operators.geometry import (
     explode_rings,
     ring_bbox,
     ring_edges,
-    segments_cross_properly,
     segments_touch_or_cross,
 )
-from contractgeo.session import broadcast_if_small
 
 BAND_DEGREES = 0.25
 CELL_DEGREES = 1.0
 EDGE_CELL_DEGREES = 0.25
-BROADCAST_ROW_LIMIT = 2_000_000
 ON_EDGE_TOLERANCE = 1e-9
+# About a centimeter: how far a test point lies from the border piece it stands for.
+NUDGE_DEGREES = 1e-7
 
 
 def ring_index(polys: DataFrame, poly_cols: list[str], same: list[str], band: float, cell: float):
@@ -72,8 +71,6 @@ def locate_points(
     """
     same = list(same)
     cells, edges = ring_index(polys, poly_cols, same, band, cell)
-    cells = broadcast_if_small(cells, BROADCAST_ROW_LIMIT)
-    edges = broadcast_if_small(edges, BROADCAST_ROW_LIMIT)
     pts = points.select(
         *same,
         *point_cols,
@@ -91,7 +88,7 @@ def locate_points(
     x, y = F.col("x"), F.col("y")
     ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
     spans = (ay <= y) & (y < by)
-    x_at = ax + (y - ay) * (bx - ax) / (by - ay)
+    x_at = ax + F.try_divide((y - ay) * (bx - ax), by - ay)
     crosses = spans & (x < x_at)
     length = F.sqrt((bx - ax) * (bx - ax) + (by - ay) * (by - ay))
     distance = F.abs((bx - ax) * (y - ay) - (by - ay) * (x - ax)) / F.greatest(length, F.lit(1e-300))
@@ -120,13 +117,6 @@ def assign_district(points: DataFrame, districts: DataFrame, band: float = BAND_
     return candidates.groupBy("lon", "lat").agg(F.min("GEOID").alias("GEOID"))
 
 
-def _vertices(df: DataFrame, keys: list[str]) -> DataFrame:
-    rings = df.select(*keys, F.explode("rings").alias("ring"))
-    return rings.select(*keys, F.explode("ring").alias("v")).select(
-        *keys, F.get("v", 0).alias("x"), F.get("v", 1).alias("y")
-    ).distinct()
-
-
 def _edge_cells(df: DataFrame, keys: list[str], size: float) -> DataFrame:
     rings = explode_rings(df, "rings", keys, "_ring")
     edges = ring_edges(rings, "ring", keys)
@@ -136,32 +126,52 @@ def _edge_cells(df: DataFrame, keys: list[str], size: float) -> DataFrame:
     )
 
 
+def _border_points(edges: DataFrame, others: DataFrame) -> DataFrame:
+    """Points ``px, py`` close to each side of every piece of the edges.
+
+    Edges are cut where they meet an edge of the other layer (a few extra cuts do no harm), so a
+    piece lies wholly inside, outside or on the border of each shape of that layer.
+    """
+    ends = ["x1", "y1", "x2", "y2"]
+    near = edges.join(others.select("cx", "cy", *[F.col(c).alias(f"o{c}") for c in ends]).distinct(), ["cx", "cy"], "left")
+    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    ox, oy = F.col("ox2") - F.col("ox1"), F.col("oy2") - F.col("oy1")
+    square = dx * dx + dy * dy
+
+    def along(x: str, y: str) -> Column:
+        return F.try_divide((F.col(x) - F.col("x1")) * dx + (F.col(y) - F.col("y1")) * dy, square)
+
+    crossing = F.try_divide((F.col("ox1") - F.col("x1")) * oy - (F.col("oy1") - F.col("y1")) * ox, dx * oy - dy * ox)
+    cuts = F.filter(F.array(crossing, along("ox1", "oy1"), along("ox2", "oy2")), lambda t: (t > 0) & (t < 1))
+    pieces = near.select(*ends, F.explode_outer(cuts).alias("cut")).groupBy(*ends).agg(
+        F.array_sort(F.concat(F.array(F.lit(0.0), F.lit(1.0)), F.collect_set("cut"))).alias("cuts"))
+    middles = F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), lambda k: (F.get("cuts", k - 1) + F.get("cuts", k)) / 2)
+    at = pieces.where(square > 0).select(*ends, F.explode(middles).alias("t"))
+    aside = at.withColumn("side", F.explode(F.array(F.lit(NUDGE_DEGREES), F.lit(-NUDGE_DEGREES))))
+    return aside.select((F.col("x1") + F.col("t") * dx - F.col("side") * dy / F.sqrt(square)).alias("px"),
+                        (F.col("y1") + F.col("t") * dy + F.col("side") * dx / F.sqrt(square)).alias("py")).distinct()
+
+
 def lands_in_districts(lands: DataFrame, districts: DataFrame, edge_cell: float = EDGE_CELL_DEGREES) -> DataFrame:
     """(land_id, GEOID) pairs whose interiors overlap with positive area.
 
-    Overlap holds when a boundary of one passes strictly through the other's boundary, or a
-    vertex of one lies strictly inside the other; shared borders alone do not count.
-    ``lands`` has land_id and degree rings; ``districts`` has GEOID and rings.
+    Where two shapes overlap, some piece of a border has the overlap on one side. So the points
+    beside all border pieces of both layers are located in both, and a pair overlaps if one point
+    lies in both shapes. This holds for equal shapes and for shared borders too, while neighbors
+    that only touch have no such point. ``lands`` has land_id and degree rings; ``districts`` has
+    GEOID and rings.
     """
     lands = lands.where(F.col("rings").isNotNull()).select("land_id", "rings")
     polys = districts.where(F.col("GEOID").isNotNull()).select("GEOID", "rings")
-
-    land_pts = _vertices(lands, ["land_id"]).withColumnRenamed("land_id", "p_land")
-    a = locate_points(land_pts, ["p_land", "x", "y"], polys, ["GEOID"]).where(F.col("inside") & ~F.col("on_edge"))
-    a = a.select(F.col("p_land").alias("land_id"), "GEOID")
-
-    district_pts = _vertices(polys, ["GEOID"]).withColumnRenamed("GEOID", "p_geoid")
-    b = locate_points(district_pts, ["p_geoid", "x", "y"], lands, ["land_id"]).where(F.col("inside") & ~F.col("on_edge"))
-    b = b.select("land_id", F.col("p_geoid").alias("GEOID"))
-
-    le = _edge_cells(lands, ["land_id"], edge_cell).alias("l")
-    de = broadcast_if_small(_edge_cells(polys, ["GEOID"], edge_cell), BROADCAST_ROW_LIMIT).alias("d")
-    def seg(alias):
-        return {k: F.col(f"{alias}.{k}") for k in ("x1", "y1", "x2", "y2")}
-
-    c = le.join(de, ["cx", "cy"]).where(segments_cross_properly(seg("l"), seg("d")))
-    c = c.select(F.col("l.land_id").alias("land_id"), F.col("d.GEOID").alias("GEOID"))
-    return a.unionByName(b).unionByName(c).distinct()
+    land_edges, district_edges = _edge_cells(lands, ["land_id"], edge_cell), _edge_cells(polys, ["GEOID"], edge_cell)
+    points = _border_points(land_edges, district_edges).union(_border_points(district_edges, land_edges)).distinct()
+    points = points.select("px", "py", F.col("px").alias("x"), F.col("py").alias("y"))
+    in_land = locate_points(points, ["px", "py"], lands, ["land_id"]).where("inside and not on_edge")
+    found = in_land.select("px", "py", "land_id")
+    # Only points inside some land can prove an overlap.
+    inside = found.select("px", "py").distinct().select("px", "py", F.col("px").alias("x"), F.col("py").alias("y"))
+    in_district = locate_points(inside, ["px", "py"], polys, ["GEOID"]).where("inside and not on_edge")
+    return found.join(in_district.select("px", "py", "GEOID"), ["px", "py"]).select("land_id", "GEOID").distinct()
 
 
 def self_crossing_rings(features: DataFrame, key: str, edge_cell: float = EDGE_CELL_DEGREES) -> DataFrame:

@@ -17,9 +17,14 @@ from contractgeo.functions.dates import in_congress, parse_date
 from contractgeo.functions.labels import obligation_label as label_of
 from contractgeo.functions.numbers import amount, money_total
 from contractgeo.operators.geocode import null_safe_on
-from contractgeo.schemas import MASTER_ADDRESS_KEYS
+from contractgeo.schemas import CLEAN_COLUMNS, MASTER_ADDRESS_KEYS, MASTER_LOCATION_COLUMNS
 
 DEFAULT_CONGRESS = 118
+# What the reports over one Congress read of a transaction.
+REPORT_COLUMNS = list(dict.fromkeys([
+    "contract_award_unique_key", "awarding_sub_agency_name", "federal_action_obligation", *CLEAN_COLUMNS,
+    *MASTER_LOCATION_COLUMNS,
+]))
 
 
 def congress_window(master: DataFrame, congress: int = DEFAULT_CONGRESS) -> DataFrame:

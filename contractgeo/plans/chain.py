@@ -16,7 +16,6 @@ from contractgeo.operators import cascade as cas
 from contractgeo.operators import districts as dis
 from contractgeo.operators import geocode as geo
 from contractgeo.operators import ingest, spatial, summaries
-from contractgeo.operators.skew import HOT_KEY_ROWS
 from contractgeo.sources import gazetteers
 from contractgeo.session import materialize
 from contractgeo.sources.tables import read_table
@@ -95,12 +94,7 @@ class ContractChain:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        # No key can hold more rows than the table, so hot-key splitting is only planned when
-        # the raw table (counted from Parquet metadata) exceeds the threshold.
-        hot = HOT_KEY_ROWS if self.table("contract_actions").count() > HOT_KEY_ROWS else None
-        return self._keep(
-            cas.enrich_transactions(self.master, self.cascade, self.imputed, hot_key_rows=hot), "geocoded-master"
-        )
+        return self._keep(cas.enrich_transactions(self.master, self.cascade, self.imputed), "geocoded-master")
 
     # ---- districts -------------------------------------------------------------------
     @cached_property
@@ -114,7 +108,9 @@ class ContractChain:
     # ---- reports ---------------------------------------------------------------------
     @cached_property
     def window(self) -> DataFrame:
-        return summaries.congress_window(self.enriched, self.congress)
+        """Geocoded rows of one Congress: dates and columns are cut before the coordinate joins."""
+        rows = summaries.congress_window(self.master, self.congress).select(*summaries.REPORT_COLUMNS)
+        return self._keep(cas.enrich_transactions(rows, self.cascade, self.imputed), "geocoded-window")
 
     @cached_property
     def window_assignments(self) -> DataFrame:

@@ -19,6 +19,7 @@ from contractgeo.operators.store import GeocodeLedger, MasterStore
 from contractgeo.plans.chain import ContractChain
 from contractgeo.schemas import ADDRESS_KEYS, MASTER_COLUMNS
 from contractgeo.session import new_work_dir
+from contractgeo.sources.files import EXACT_CSV
 
 DEFAULT_AGENCY = "DEPT OF THE ARMY"
 DEFAULT_COMMITTEE = "armed_services"
@@ -264,7 +265,7 @@ def export_district_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "district-layer")
     features = dis.geojson_features(layer, vocabulary)
     features.select("feature").write.text(f"{folder}/geojson")
-    dis.attribute_table(layer, vocabulary).write.option("header", "true").option("escape", '"').csv(f"{folder}/attributes")
+    dis.attribute_table(layer, vocabulary).write.options(**EXACT_CSV).csv(f"{folder}/attributes")
     return features
 
 
@@ -286,8 +287,8 @@ def district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-district summary of the 118th Congress, also written as CSV with a header."""
     summary = _chain(spark, data_dir).summary
     folder = new_work_dir(spark, "district-summary")
-    summary.write.option("header", "true").csv(folder)
-    return spark.read.schema(summary.schema).option("header", "true").csv(folder)
+    summary.write.options(**EXACT_CSV).csv(folder)
+    return spark.read.schema(summary.schema).options(**EXACT_CSV).csv(folder)
 
 
 def district_agency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,8 +303,8 @@ def map_ready_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map points for the 118th Congress, also written as CSV with a header."""
     points = summaries.map_ready_addresses(_chain(spark, data_dir).window)
     folder = new_work_dir(spark, "map-points")
-    points.write.option("header", "true").csv(folder)
-    return spark.read.schema(points.schema).option("header", "true").csv(folder)
+    points.write.options(**EXACT_CSV).csv(folder)
+    return spark.read.schema(points.schema).options(**EXACT_CSV).csv(folder)
 
 
 def committee_agency_view(spark: SparkSession, data_dir: str, agency: str = DEFAULT_AGENCY, committee: str = DEFAULT_COMMITTEE) -> DataFrame:

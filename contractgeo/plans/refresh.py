@@ -26,15 +26,13 @@ def refresh_until_stable(spark: SparkSession, data_dir: str, max_rounds: int = 5
     """Feed each refresh its previous output until coordinates and labels stop changing.
 
     Each output is written as a table, so every round starts from a short lineage. Returns the
-    stable output with the number of refreshes it took.
+    stable output with the number of refreshes it took; an output that still changes after
+    ``max_rounds`` refreshes raises an error.
     """
     current = refresh(spark, data_dir)
-    rounds = 1
-    while rounds < max_rounds:
+    for rounds in range(2, max_rounds + 1):
         following = refresh(spark, data_dir, history=current)
-        rounds += 1
         if _same(following, current):
-            current = following
-            break
+            return following.withColumn("refreshes", F.lit(rounds).cast("int"))
         current = following
-    return current.withColumn("refreshes", F.lit(rounds).cast("int"))
+    raise RuntimeError(f"the geocoded output still changes after {max_rounds} refreshes")

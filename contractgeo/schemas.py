@@ -109,7 +109,6 @@ MATCH_LABELS = [DIRECT_MATCH] + [label for _, label, _ in sorted(DONOR_TIERS[:8]
     DONOR_TIERS[8][1],
 ]
 
-RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in STANDARD_COLUMNS])
 
 MONEY = T.DecimalType(20, 2)
 MONEY_TOTAL = T.DecimalType(38, 2)

@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the jobs are designed around: adaptive execution re-plans joins at runtime,
 # splits skewed join partitions and coalesces small shuffle partitions.
@@ -62,21 +61,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a dimension table for broadcast only when its row count is within ``max_rows``.
-
-    Used for fixed-size lookups (districts, states, gazetteers). Larger inputs stay as they
-    are and the planner shuffles them instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame as a Parquet table in a fresh shared folder and read it back.
 
@@ -87,16 +71,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over the default parallelism when a scan yields fewer partitions.
-
-    Small inputs stored as a few large row groups would otherwise leave most cores idle
-    during CPU-heavy text cleaning. Large inputs already have more partitions than cores, so
-    for them this adds nothing.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -22,15 +22,18 @@ from contractgeo.schemas import ADDRESS_KEYS, MASTER_ADDRESS_KEYS, MASTER_COLUMN
 KEY = "contract_transaction_unique_key"
 
 
-def contract_stream(spark: SparkSession, data_dir: str, table: str = "contract_actions", max_files_per_trigger: int = 1) -> DataFrame:
-    """Rows of one table read as a file stream (new files under the folder are picked up)."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
-    )
+def contract_stream(spark: SparkSession, data_dir: str, table: str = "contract_actions", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of one table, a single file or a folder of part files, read as a file stream.
+
+    Files that arrive in a folder later are picked up. ``max_files_per_trigger`` bounds a
+    micro-batch; by default one takes all files that are there.
+    """
+    # A pattern, since a file stream takes a single file only as a match of one.
+    path = f"{data_dir.rstrip('/')}/{table}.[p]arquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def prepared_rows(stream: DataFrame) -> DataFrame:

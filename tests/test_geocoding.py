@@ -115,23 +115,3 @@ def test_replies_parse_and_attach(spark):
     assert (attached["1"].lon, attached["1"].lat) == (-77.5, 38.25)
     assert attached["2"].match == "Tie" and attached["2"].lat is None and attached["3"].match is None
     assert [r.id for r in geo.resume_geocode_batches(requests, replies).collect()] == ["3"]
-
-
-def test_hot_key_split_join_equals_plain_join(spark, sf001):
-    from contractgeo.operators.skew import split_hot_join
-    from contractgeo.plans.chain import ContractChain
-    from tests.compare import normalized
-
-    c = ContractChain(spark, sf001)
-    plain = cas.enrich_transactions(c.master, c.cascade, c.imputed)
-    split = cas.enrich_transactions(c.master, c.cascade, c.imputed, hot_key_rows=20)
-    hot = c.master.groupBy("clean_uei", "clean_address").count().where("count > 20").count()
-    assert hot > 0
-    a = normalized([tuple(r) for r in plain.collect()], plain.columns, plain.columns)
-    b = normalized([tuple(r) for r in split.collect()], split.columns, plain.columns)
-    assert a == b
-    small = spark.createDataFrame([("k", 1)], "k string, v int")
-    big = spark.createDataFrame([("k",)] * 5 + [(None,)] * 3 + [("z",)], "k string")
-    joined = split_hot_join(big, small.withColumnRenamed("k", "sk"), ["k"], ["sk"], threshold=2, max_hot=1)
-    assert sorted((r.k, r.v) for r in joined.collect() if r.k) == [("k", 1)] * 5 + [("z", None)]
-    assert joined.count() == 9
