@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -39,6 +40,11 @@ def timestamp(arc_date: str) -> str:
     return "{}-{}-{}T{}:{}:{}Z".format(digits[:4], *(digits[k:k + 2] for k in range(4, 14, 2)))
 
 
+def _plain(content: bytes) -> bytes:
+    """The bytes of a file, with all its gzip members unpacked in one pass."""
+    return gzip.GzipFile(fileobj=io.BytesIO(content)).read() if content[:2] == b"\x1f\x8b" else content
+
+
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Offset, header fields and block of each record of an ARC file, plain or gzipped.
 
@@ -46,7 +52,7 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     declared lengths, never by their content. A header line that doesn't fit the version, or a
     block that ends early, raises ``ValueError``.
     """
-    data = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+    data = _plain(content)
     fields, at = ARC_FIELDS[b"1"], 0
     while at < len(data):
         if data[at:at + 1] in b"\r\n\0":
@@ -143,7 +149,7 @@ def convert_archives(archives: DataFrame, path: str, first_by: Column | None = N
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of each record of a WARC file, plain or gzipped."""
-    data = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+    data = _plain(content)
     at = 0
     while (at := data.find(b"WARC/", at)) >= 0:
         end = data.index(END, at)
