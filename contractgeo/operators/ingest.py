@@ -13,10 +13,10 @@ FIRST_FISCAL_YEAR = 2008
 ARCHIVE_KIND = "Contracts_Full"
 
 
-def select_archives(archive_files: DataFrame, first_year: int = FIRST_FISCAL_YEAR, last_year: int = 2027) -> DataFrame:
-    """One full-contracts archive per fiscal year: the one with the newest date in its name.
+def ranked_archives(archive_files: DataFrame, first_year: int = FIRST_FISCAL_YEAR, last_year: int = 2027) -> DataFrame:
+    """Full-contracts archives with their ``rank`` within the fiscal year, newest date in the name first.
 
-    Names without a valid ``yyyyMMdd`` date before ``.zip`` are never chosen; ties go to the
+    Names without a valid ``yyyyMMdd`` date before ``.zip`` are left out; ties go to the
     smallest file name. The listing is tiny, so the window runs on a handful of rows per year.
     """
     candidates = (
@@ -26,13 +26,16 @@ def select_archives(archive_files: DataFrame, first_year: int = FIRST_FISCAL_YEA
         .where(F.col("fiscal_year").between(first_year, last_year))
     )
     newest = Window.partitionBy("fiscal_year").orderBy(F.col("archive_date").desc(), F.col("file_name").asc())
-    return (
-        candidates.withColumn("_rank", F.row_number().over(newest))
-        .where("_rank = 1")
-        .select(F.col("fiscal_year").cast("int"), "file_name", "url", "archive_date")
+    return candidates.select(
+        F.col("fiscal_year").cast("int"), "file_name", "url", "archive_date", F.row_number().over(newest).alias("rank")
     )
 
 
+def select_archives(archive_files: DataFrame, first_year: int = FIRST_FISCAL_YEAR, last_year: int = 2027) -> DataFrame:
+    """One full-contracts archive per fiscal year: the one with the newest date in its name."""
+    return ranked_archives(archive_files, first_year, last_year).where("rank = 1").drop("rank")
+
+
 def align_columns(df: DataFrame, columns: list[str] = STANDARD_COLUMNS, keep: list[str] = ()) -> DataFrame:
     """The fixed column list by exact name: absent columns become NULL text, extras are dropped."""
     present = set(df.columns)

@@ -1,9 +1,9 @@
-"""A text model that predicts from a request's address whether the geocoder will match it.
+"""A text model that predicts from an address whether the geocoder will match it.
 
-Requests joined to their saved replies give labels; tokens and shape features of the street,
-city, state and ZIP feed a logistic regression. Requests are split into training and
-held-out sets by a hash of their key, so the split is stable across runs. Predictions let
-a run submit likely matches first or skip near-certain failures.
+The outcomes of earlier runs give labels. How an address is written decides most of them, so the
+features are the words of the street line, with all numbers alike, and a few marks of its form.
+The latest run is held out, as a model is used on addresses of the next one. Predictions let a
+run submit likely matches first or skip near-certain failures.
 """
 
 from __future__ import annotations
@@ -12,56 +12,49 @@ from pyspark.ml import Pipeline as MLPipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contractgeo.operators.geocode import attach_geocoder_results
 
-HOLDOUT_PERCENT = 20
-
-
-def _flag(c):
+def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False)).cast("double")
 
 
-def labeled_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Requests that have a reply, labeled 1.0 for ``Match``."""
-    attached = attach_geocoder_results(requests, replies).where(F.col("match").isNotNull())
-    text = F.concat_ws(" ", F.coalesce("street", F.lit("")), F.coalesce("city", F.lit("")), F.coalesce("state", F.lit("")))
-    bucket = F.pmod(F.xxhash64("batch_file", "id"), F.lit(100))
-    return attached.select(
-        "batch_file",
-        "id",
+def labeled_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Outcomes with their features; ``label`` is 1.0 for ``Match`` and NULL for a lost reply."""
+    street = F.upper(F.trim(F.coalesce("street", F.lit(""))))
+    latest = outcomes.agg(F.max("run_date")).first()[0]
+    return outcomes.select(
+        "outcome_id",
+        "run_date",
         "street",
-        "match",
         (F.col("match") == "Match").cast("double").alias("label"),
-        text.alias("text"),
-        F.when(bucket < HOLDOUT_PERCENT, "holdout").otherwise("train").alias("split"),
-        _flag(F.col("street").rlike(r"(?i)\bP\.?\s*O\.?\s*BOX\b")).alias("is_po_box"),
-        _flag(F.col("street").rlike(r"^[0-9]+ ")).alias("has_number"),
-        _flag(F.col("zip").rlike(r"^[0-9]{5}$")).alias("zip_ok"),
-        F.col("street").isNull().cast("double").alias("no_street"),
-        F.coalesce(F.length("street"), F.lit(0)).cast("double").alias("street_len"),
+        F.when(F.col("run_date") == F.lit(latest), "holdout").otherwise("train").alias("split"),
+        F.regexp_replace(street, "[0-9]+", "0").alias("text"),
+        _flag(street.rlike(r"^[0-9]+[A-Z]? ")).alias("has_number"),
+        _flag(street.rlike(r"\bP\.? *O\.? *BOX\b")).alias("is_po_box"),
+        _flag(F.col("zip").rlike("^[0-9]{5}$")).alias("zip_ok"),
+        _flag(F.col("street").isNull()).alias("no_street"),
+        _flag(F.col("city").isNull()).alias("no_city"),
     )
 
 
-def address_match_prediction(requests: DataFrame, replies: DataFrame, num_features: int = 1 << 14) -> DataFrame:
-    """Per replied request: match probability, predicted label, actual label and split."""
-    data = labeled_requests(requests, replies)
+def address_match_prediction(outcomes: DataFrame, num_features: int = 1 << 12) -> DataFrame:
+    """Per earlier request: match probability, predicted label, actual label and split."""
+    data = labeled_outcomes(outcomes)
+    marks = ["has_number", "is_po_box", "zip_ok", "no_street", "no_city"]
     model = MLPipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^A-Za-z0-9]+", minTokenLength=1),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-            VectorAssembler(
-                inputCols=["tf", "is_po_box", "has_number", "zip_ok", "no_street", "street_len"], outputCol="features"
-            ),
+            VectorAssembler(inputCols=["tf", *marks], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
-    ).fit(data.where(F.col("split") == "train"))
+    ).fit(data.where("split = 'train' and label is not null"))
     scored = model.transform(data)
     return scored.select(
-        "batch_file",
-        "id",
+        "outcome_id",
+        "run_date",
         "street",
         F.get(vector_to_array("probability"), 1).alias("p_match"),
         F.col("prediction").cast("int").alias("predicted_match"),
@@ -72,7 +65,7 @@ def address_match_prediction(requests: DataFrame, replies: DataFrame, num_featur
 
 def holdout_accuracy(predictions: DataFrame) -> DataFrame:
     """Accuracy of the model and of always predicting the majority class, on held-out rows."""
-    held = predictions.where(F.col("split") == "holdout")
+    held = predictions.where("split = 'holdout' and actual_match is not null")
     return held.agg(
         F.count("*").alias("n"),
         F.avg((F.col("predicted_match") == F.col("actual_match")).cast("double")).alias("accuracy"),

@@ -9,6 +9,7 @@ from contractgeo.functions.dates import archive_fiscal_year, fiscal_year, parse_
 from contractgeo.functions.numbers import amount, money_total
 from contractgeo.functions.text import strip_outer
 from contractgeo.operators.geocode import null_safe_on
+from contractgeo.operators.ingest import ranked_archives
 from contractgeo.schemas import LOCATION_KEYS, MASTER_ADDRESS_KEYS, MASTER_LOCATION_COLUMNS, STANDARD_COLUMNS
 
 
@@ -100,6 +101,36 @@ def duplicate_transactions(actions: DataFrame) -> DataFrame:
     return per.where(F.col("n_rows") > 1)
 
 
+def archive_changes(actions: DataFrame, archive_files: DataFrame) -> DataFrame:
+    """What each republished archive changed against the archive it replaced.
+
+    One row per action that was added, removed or changed, with its obligation before and after
+    and the columns that differ. Repeated lines count once, NULL equals NULL, and text is compared
+    exactly. Lines are matched by grouping on all columns, so the two archives meet in one shuffle.
+    """
+    key = ["fiscal_year", "contract_transaction_unique_key"]
+    editions = ranked_archives(archive_files).where("rank <= 2")
+    republished = editions.where("rank = 2").select("fiscal_year")
+    sides = editions.join(F.broadcast(republished), "fiscal_year").select(
+        F.col("file_name").alias("archive_name"), "fiscal_year", (F.col("rank") == 1).alias("is_new"))
+    lines = actions.join(F.broadcast(sides), "archive_name").groupBy("fiscal_year", *STANDARD_COLUMNS).agg(
+        F.max("is_new").alias("in_new"), F.max(~F.col("is_new")).alias("in_old"))
+    actions_seen = lines.groupBy(*key).agg(
+        F.max("in_new").alias("in_new"), F.max("in_old").alias("in_old"),
+        F.max(F.col("in_new") != F.col("in_old")).alias("differs"),
+        money_total(F.sum(F.when(F.col("in_old"), amount()))).alias("old_obligation"),
+        money_total(F.sum(F.when(F.col("in_new"), amount()))).alias("new_obligation"),
+    ).where("differs")
+    change = F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed").otherwise("changed")
+    changes = actions_seen.select(*key, change.alias("change"), "old_obligation", "new_obligation")
+    fields = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in STANDARD_COLUMNS))
+    values = lines.join(changes.where("change = 'changed'").select(*key), key).select(*key, "in_new", "in_old", F.explode(fields).alias("field"))
+    differing = values.groupBy(*key, "field").agg(F.max("in_new").alias("in_new"), F.max("in_old").alias("in_old")).where("in_new != in_old")
+    columns = differing.groupBy(*key).agg(F.array_sort(F.collect_set("field.name")).alias("changed_columns"))
+    return changes.join(columns, key, "left").withColumn(
+        "changed_columns", F.coalesce("changed_columns", F.array().cast("array<string>")))
+
+
 def unresolved_locations(cascade: DataFrame, master: DataFrame) -> DataFrame:
     """Locations no tier could place, with their transaction count and obligation."""
     pending = cascade.where(F.col("lat").isNull()).select(*LOCATION_KEYS)

@@ -36,10 +36,13 @@ def select_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chain(spark, data_dir).chosen_archives
 
 
-def build_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the chosen archives into a new master snapshot and return it."""
+def build_master_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the chosen archives into a master snapshot and return it.
+
+    With ``root``, the master stored there is continued: archives that it holds are not read again.
+    """
     c = _chain(spark, data_dir)
-    store = MasterStore(spark, new_work_dir(spark, "master"))
+    store = MasterStore(spark, root or new_work_dir(spark, "master"))
     store.ingest(c.master, c.chosen_archives)
     return store.read()
 
@@ -78,6 +81,12 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_transactions(_chain(spark, data_dir).table("contract_actions"))
 
 
+def archive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions that a republished yearly archive added, removed or changed."""
+    c = _chain(spark, data_dir)
+    return reports.archive_changes(c.table("contract_actions"), c.table("archive_files"))
+
+
 def award_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.award_rollup(_chain(spark, data_dir).master)
 
@@ -139,11 +148,15 @@ GEOCODE_SCHEMA = T.StructType(
 )
 
 
-def geocode_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve pending addresses and append the results to a ledger keyed by address content."""
+def geocode_addresses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Resolve pending addresses and append the results to a ledger keyed by address content.
+
+    With ``root``, the ledger stored there is continued: only addresses without a result in it are resolved.
+    """
     c = _chain(spark, data_dir)
-    ledger = GeocodeLedger(spark, new_work_dir(spark, "geocode-ledger"))
-    resolved = geo.geocode_addresses(geo.address_ids(c.new_addresses), c.table("address_points"))
+    ledger = GeocodeLedger(spark, root or new_work_dir(spark, "geocode-ledger"))
+    pending = geo.address_ids(c.new_addresses).join(ledger.read(GEOCODE_SCHEMA).select("address_id"), "address_id", "left_anti")
+    resolved = geo.geocode_addresses(pending, c.table("address_points"))
     ledger.append(resolved.select(*[f.name for f in GEOCODE_SCHEMA.fields]))
     return ledger.read(GEOCODE_SCHEMA).select(*ADDRESS_KEYS, "lat", "lon", "match")
 
@@ -204,8 +217,9 @@ def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_match_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely the geocoder finds each address, learned from all runs but the latest."""
     c = _chain(spark, data_dir)
-    return predict_matches(c.table("geocode_requests"), c.table("geocode_replies"))
+    return predict_matches(c.table("geocode_outcomes"))
 
 
 # ---- districts and geometry ---------------------------------------------------------------
@@ -343,30 +357,31 @@ def approx_top_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- streaming ------------------------------------------------------------------------------
+# With ``root``, a job continues from the state and progress stored there.
 
-def streaming_master_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_master_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream contract rows into a master keyed by transaction, newest archive winning."""
     from contractgeo.streaming.ingest import StreamingMaster, contract_stream
 
-    job = StreamingMaster(spark, new_work_dir(spark, "stream-master"))
+    job = StreamingMaster(spark, root or new_work_dir(spark, "stream-master"))
     job.run(contract_stream(spark, data_dir)).awaitTermination()
     return job.master()
 
 
-def streaming_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_district_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running obligation totals per reported district; newer rows replace older contributions."""
     from contractgeo.streaming.ingest import StreamingDistrictTotals, contract_stream
 
-    job = StreamingDistrictTotals(spark, new_work_dir(spark, "stream-totals"))
+    job = StreamingDistrictTotals(spark, root or new_work_dir(spark, "stream-totals"))
     job.run(contract_stream(spark, data_dir)).awaitTermination()
     return job.totals()
 
 
-def streaming_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_new_addresses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each never-geocoded cleaned address, emitted once as rows stream in."""
     from contractgeo.streaming.ingest import StreamingNewAddresses, contract_stream
 
-    job = StreamingNewAddresses(spark, new_work_dir(spark, "stream-addresses"))
+    job = StreamingNewAddresses(spark, root or new_work_dir(spark, "stream-addresses"))
     job.run(contract_stream(spark, data_dir), _chain(spark, data_dir).history).awaitTermination()
     return job.addresses()
 

@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from contractgeo.functions.numbers import amount
+from contractgeo.operators.ingest import align_columns
 from contractgeo.operators.prediction import holdout_accuracy
+from contractgeo.operators.reports import archive_changes
 from contractgeo.plans import jobs
 from contractgeo.plans.chain import ContractChain
 
@@ -86,7 +88,7 @@ def test_match_prediction_beats_chance_on_held_out_rows(spark, sf001):
     predictions = jobs.address_match_prediction(spark, sf001)
     acc = holdout_accuracy(predictions).first()
     assert acc.n > 0
-    assert acc.accuracy >= acc.majority_accuracy - 0.05
+    assert acc.accuracy > acc.majority_accuracy + 0.05
 
 
 def test_geojson_features_parse_back(spark, sf0001):
@@ -116,3 +118,25 @@ def test_pivot_conserves_totals(spark, sf001):
     for r in pivot.collect():
         got = sum((r[c] or 0) for c in total_cols)
         assert got == (summary[r.GEOID] or 0)
+
+
+def test_archive_changes(spark):
+    listing = spark.createDataFrame(
+        [(f"FY2020_All_Contracts_Full_{d}.zip", "u", 2020) for d in ("20210101", "20220101", "20230101")]
+        + [("FY2021_All_Contracts_Full_20230101.zip", "u", 2021)], "file_name string, url string, fiscal_year int")
+    oldest, old, new = (f"FY2020_All_Contracts_Full_{d}.zip" for d in ("20210101", "20220101", "20230101"))
+    # Key, amount, name and archive of made-up actions.
+    rows = [
+        ("same", "1.00", None, old), ("same", "1.00", None, old), ("same", "1.00", None, new),
+        ("gone", "2.00", "A", old), ("come", "N/A", "A", new), ("early", "9.00", "A", oldest),
+        ("edit", "3.00", None, old), ("edit", "4.00", "", new), ("edit", "5.00", "", new),
+        ("other year", "1.00", "A", "FY2021_All_Contracts_Full_20230101.zip"),
+    ]
+    short = spark.createDataFrame(rows, "contract_transaction_unique_key string, federal_action_obligation string, recipient_name string, archive_name string")
+    found = archive_changes(align_columns(short, keep=["archive_name"]), listing).collect()
+    got = {r[1]: (r[0], r.change, r.old_obligation, r.new_obligation, r.changed_columns) for r in found}
+    assert len(found) == len(got) and got == {
+        "gone": (2020, "removed", 2, None, []),
+        "come": (2020, "added", None, None, []),
+        "edit": (2020, "changed", 3, 9, ["federal_action_obligation", "recipient_name"]),
+    }

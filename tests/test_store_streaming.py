@@ -40,6 +40,7 @@ def test_empty_master_keeps_schema(spark, sf0001):
     store.ingest(chain.master.where(F.lit(False)), chain.chosen_archives.where(F.lit(False)))
     out = store.read()
     assert out.columns == MASTER_COLUMNS and out.count() == 0
+    assert set(MASTER_COLUMNS) <= set(spark.read.parquet(store.archives_dir).columns)
 
 
 def _split_copies(spark, sf0001, order):
@@ -97,3 +98,18 @@ def test_streaming_new_addresses_once(spark, sf0001):
     out = job.addresses()
     assert out.count() == out.distinct().count()
     assert rows_of(out) == rows_of(jobs.streaming_new_addresses(spark, sf0001))
+
+
+def _stored_files(root):
+    """Files with rows of a job's folder; its list of versions is left out."""
+    found = {os.path.join(at, name) for at, _, names in os.walk(root) for name in names if name.endswith(".parquet")}
+    return {path for path in found if "/manifest/" not in path}
+
+
+def test_jobs_continue_from_their_folder(spark, sf0001):
+    for job in (jobs.build_master_table, jobs.geocode_addresses, jobs.streaming_district_totals):
+        root = new_work_dir(spark, "continued")
+        first = rows_of(job(spark, sf0001, root))
+        stored = _stored_files(root)
+        assert rows_of(job(spark, sf0001, root)) == first
+        assert sum(spark.read.parquet(path).count() for path in _stored_files(root) - stored) == 0
