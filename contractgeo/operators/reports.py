@@ -10,6 +10,7 @@ from contractgeo.functions.numbers import amount, money_total
 from contractgeo.functions.text import strip_outer
 from contractgeo.operators.geocode import null_safe_on
 from contractgeo.operators.ingest import ranked_archives
+from contractgeo.operators.spatial import points_near
 from contractgeo.schemas import LOCATION_KEYS, MASTER_ADDRESS_KEYS, MASTER_LOCATION_COLUMNS, STANDARD_COLUMNS
 
 
@@ -131,6 +132,22 @@ def archive_changes(actions: DataFrame, archive_files: DataFrame) -> DataFrame:
         "changed_columns", F.coalesce("changed_columns", F.array().cast("array<string>")))
 
 
+def obligation_near_installations(placed: DataFrame, lands: DataFrame, distance_km: float = 10.0) -> DataFrame:
+    """Transactions, recipients and obligation on or near each installation.
+
+    ``placed`` has rows with ``lon`` and ``lat``; ``lands`` has ``land_id``, ``name`` and rings in
+    degrees. A row near several installations counts for each. Rows are added up per place and
+    recipient first, so a busy site meets the map only once.
+    """
+    facts = placed.groupBy("lon", "lat", "clean_uei").agg(F.count("*").alias("n"), F.sum(amount()).alias("obligation"))
+    per_land = facts.join(points_near(facts, lands, "land_id", distance_km), ["lon", "lat"]).groupBy("land_id").agg(
+        F.sum("n").alias("transactions"), F.count_distinct("clean_uei").alias("recipients"),
+        money_total(F.sum("obligation")).alias("total_obligation"))
+    return lands.select("land_id", "name").join(per_land, "land_id", "left").select(
+        "land_id", "name", F.coalesce("transactions", F.lit(0)).alias("transactions"),
+        F.coalesce("recipients", F.lit(0)).alias("recipients"), "total_obligation")
+
+
 def unresolved_locations(cascade: DataFrame, master: DataFrame) -> DataFrame:
     """Locations no tier could place, with their transaction count and obligation."""
     pending = cascade.where(F.col("lat").isNull()).select(*LOCATION_KEYS)

@@ -26,6 +26,7 @@ BAND_DEGREES = 0.25
 CELL_DEGREES = 1.0
 EDGE_CELL_DEGREES = 0.25
 ON_EDGE_TOLERANCE = 1e-9
+KM_PER_DEGREE = 111.32
 # About a centimeter: how far a test point lies from the border piece it stands for.
 NUDGE_DEGREES = 1e-7
 
@@ -174,6 +175,37 @@ def lands_in_districts(lands: DataFrame, districts: DataFrame, edge_cell: float
     return found.join(in_district.select("px", "py", "GEOID"), ["px", "py"]).select("land_id", "GEOID").distinct()
 
 
+def points_near(points: DataFrame, shapes: DataFrame, key: str, distance_km: float, cell: float = CELL_DEGREES) -> DataFrame:
+    """Pairs ``(lon, lat, key)`` of distinct points that lie in a shape or at most ``distance_km`` from its border.
+
+    Distances are straight lines on a plane whose east-west scale is that of the point's latitude.
+    Each edge is filed under the grid cells within that distance, so a point only meets edges of its
+    own cell. Longitude isn't wrapped.
+    """
+    pts = points.select("lon", "lat").where("lon is not null and lat is not null").distinct()
+    shapes = shapes.where(F.col("rings").isNotNull()).select(key, "rings")
+    edges = ring_edges(explode_rings(shapes, "rings", [key], "_ring"), "ring", [key])
+    north = F.lit(distance_km / KM_PER_DEGREE)
+    low, high = F.least("y1", "y2") - north, F.greatest("y1", "y2") + north
+    # The farther from the equator, the more degrees of longitude a distance spans.
+    east = north / F.greatest(F.cos(F.radians(F.greatest(F.abs(low), F.abs(high)))), F.lit(1e-3))
+    filed = edges.select(key, "x1", "y1", "x2", "y2", F.inline(cells_covering(
+        F.least("x1", "x2") - east, F.greatest("x1", "x2") + east, low, high, cell)))
+    met = pts.withColumns({"cx": F.floor(F.col("lon") / cell), "cy": F.floor(F.col("lat") / cell)}).join(filed, ["cx", "cy"])
+    scale = F.cos(F.radians("lat")) * KM_PER_DEGREE
+    # Kilometers east and north of the point.
+    met = met.select("lon", "lat", key, *(
+        ((F.col(f"x{k}") - F.col("lon")) * scale).alias(f"e{k}") for k in (1, 2)), *(
+        ((F.col(f"y{k}") - F.col("lat")) * KM_PER_DEGREE).alias(f"n{k}") for k in (1, 2)))
+    de, dn = F.col("e2") - F.col("e1"), F.col("n2") - F.col("n1")
+    along = F.coalesce(F.try_divide(-(F.col("e1") * de + F.col("n1") * dn), de * de + dn * dn), F.lit(0.0))
+    along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))
+    near = met.where(F.hypot(F.col("e1") + along * de, F.col("n1") + along * dn) <= distance_km)
+    inside = locate_points(pts.select("lon", "lat", F.col("lon").alias("x"), F.col("lat").alias("y")), ["lon", "lat"],
+                           shapes, [key]).where("inside")
+    return near.select("lon", "lat", key).union(inside.select("lon", "lat", key)).distinct()
+
+
 def self_crossing_rings(features: DataFrame, key: str, edge_cell: float = EDGE_CELL_DEGREES) -> DataFrame:
     """Keys of features with a ring where two non-adjacent edges share a point."""
     rings = explode_rings(features, "rings", [key], "_ring")

@@ -344,6 +344,15 @@ def reported_vs_located_district(spark: SparkSession, data_dir: str) -> DataFram
     return reports.reported_vs_located_district(c.enriched, c.assignments, c.layer)
 
 
+def obligation_near_installations(spark: SparkSession, data_dir: str, distance_km: float = 10.0) -> DataFrame:
+    """Obligations of the 118th Congress to recipients on or near each military installation."""
+    c = _chain(spark, data_dir)
+    installations = c.table("installations")
+    lands = geometry.reproject_installations(installations).select("land_id", "rings")
+    return reports.obligation_near_installations(
+        c.window, installations.select("land_id", "name").join(lands, "land_id", "left"), distance_km)
+
+
 def approx_recipients_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_recipients_per_district(_chain(spark, data_dir).facts)
 

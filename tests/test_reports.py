@@ -1,8 +1,11 @@
 """District reports: totals conservation, brute-force top-k, sketch error bounds, held-out accuracy."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from contractgeo.functions.numbers import amount
+from contractgeo.operators.geometry import reproject_installations
 from contractgeo.operators.ingest import align_columns
 from contractgeo.operators.prediction import holdout_accuracy
 from contractgeo.operators.reports import archive_changes
@@ -140,3 +143,31 @@ def test_archive_changes(spark):
         "come": (2020, "added", None, None, []),
         "edit": (2020, "changed", 3, 9, ["federal_action_obligation", "recipient_name"]),
     }
+
+
+def test_obligation_near_installations_matches_brute_force(spark, sf001):
+    installations = ContractChain(spark, sf001).table("installations")
+    lands = {r.land_id: r.rings for r in reproject_installations(installations).select("land_id", "rings").collect()}
+    rows = ContractChain(spark, sf001).window.where("lat is not null and lon is not null").select(
+        "lon", "lat", "clean_uei", amount().alias("a")).collect()
+
+    def is_near(lon, lat, rings):
+        scale, odd = 111.32 * math.cos(math.radians(lat)), False
+        for ring in rings:
+            for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+                odd ^= (y1 > lat) != (y2 > lat) and lon < x1 + (lat - y1) * (x2 - x1) / (y2 - y1)
+                a, b = complex((x1 - lon) * scale, (y1 - lat) * 111.32), complex((x2 - lon) * scale, (y2 - lat) * 111.32)
+                t = min(1, max(0, -(a * (b - a).conjugate()).real / abs(b - a) ** 2)) if a != b else 0
+                if abs(a + t * (b - a)) <= 10:
+                    return True
+        return odd
+
+    points = {(r.lon, r.lat) for r in rows}
+    got = {r.land_id: r for r in jobs.obligation_near_installations(spark, sf001).collect()}
+    assert got.keys() == lands.keys() and any(r.transactions for r in got.values())
+    for land_id, rings in lands.items():
+        near = {p for p in points if is_near(*p, rings or [])}
+        mine = [r for r in rows if (r.lon, r.lat) in near]
+        amounts = [r.a for r in mine if r.a is not None]
+        assert tuple(got[land_id])[2:] == (
+            len(mine), len({r.clean_uei for r in mine} - {None}), sum(amounts) if amounts else None)
