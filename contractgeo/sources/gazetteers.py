@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contractgeo.functions.county import county_key
 from contractgeo.functions.numbers import coerce_numeric
 
 
+def read_delimited(spark: SparkSession, path: str) -> DataFrame:
+    """A pipe-delimited gazetteer or state file with a header, as published.
+
+    All values stay text, so codes keep their leading zeros. Spaces around column names are removed.
+    """
+    rows = spark.read.options(sep="|", header=True, quote="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    return rows.toDF(*(name.strip("\ufeff ") for name in rows.columns))
+
+
 def zcta_centroids(zcta_gazetteer: DataFrame) -> DataFrame:
     """zip (leading zeros kept), lat, lon; unparsable coordinates are NULL."""
     return zcta_gazetteer.select(

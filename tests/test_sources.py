@@ -7,6 +7,7 @@ import pytest
 
 from contractgeo.operators import geocode as geo
 from contractgeo.sources.esri import read_esri_features
+from contractgeo.sources.gazetteers import county_centroids, read_delimited, zcta_centroids
 from contractgeo.sources.files import map_address_columns, read_geocoder_replies, read_text_csv
 
 
@@ -56,3 +57,13 @@ def test_resolver_runs_per_batch(spark):
 
     out = {r.address_id: r.batch_size for r in geo.resolve_batches(batches, resolver, "address_id string, batch_size long").collect()}
     assert out == {"a": 2, "b": 2, "c": 1}
+
+
+def test_pipe_delimited_gazetteers(spark, tmp_path):
+    (tmp_path / "zcta.txt").write_text("GEOID|ALAND|INTPTLAT|INTPTLONG   \n00601|1|18.18|-66.75   \n00602|1||\n", encoding="utf-8")
+    (tmp_path / "county.txt").write_text(
+        "USPS|GEOID|NAME|INTPTLAT|INTPTLONG\nNM|35013|Doña Ana County|32.35|-106.83\n", encoding="utf-8")
+    zips = zcta_centroids(read_delimited(spark, str(tmp_path / "zcta.txt"))).collect()
+    assert sorted(map(tuple, zips)) == [("00601", 18.18, -66.75), ("00602", None, None)]
+    county, = county_centroids(read_delimited(spark, str(tmp_path / "county.txt"))).collect()
+    assert tuple(county) == ("NM|DONAANA", 32.35, -106.83)
