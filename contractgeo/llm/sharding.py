@@ -57,16 +57,37 @@ class GroupEnds:
         return x if low in self.open else low
 
 
-def fill(capacity: int, shards: int, total: int, cut) -> list[int]:
+def fill(capacity: int, shards: int, total: int, cut, start: int = 0) -> list[int]:
     """Fill shards one after the other as far as ``capacity`` allows; ``cut`` finds the group end."""
-    cuts = [0]
+    cuts = [start]
     while len(cuts) <= shards and cuts[-1] < total:
         cuts.append(cut(min(total, cuts[-1] + capacity)))
     return cuts[1:]
 
 
+def spread(groups: GroupEnds, capacity: int, shards: int) -> list[int]:
+    """Shard ends that share out what is left evenly at each cut, with no shard above ``capacity``.
+
+    A cut is taken only if the later shards can hold the rest; otherwise the shard is filled. The
+    known group ends must allow a greedy fill.
+    """
+    total, cuts = groups.total, [0]
+    for left in range(shards, 0, -1):
+        last = cuts[-1]
+        if last == total:
+            break
+        target = last - (last - total) // left
+        groups.refine({groups.below(target)})
+        near = sorted({groups.below(target), groups.known[min(bisect_right(groups.known, target), len(groups.known) - 1)]},
+                      key=lambda end: abs(end - target))
+        fitting = (end for end in near if last < end <= last + capacity
+                   and (end == total or fill(capacity, left - 1, total, groups.below, end)[-1] == total))
+        cuts.append(next(fitting, groups.below(min(total, last + capacity))))
+    return cuts[1:]
+
+
 def smallest_capacity_cuts(ends: DataFrame, total: int, largest: int, shards: int) -> list[int]:
-    """Shard ends for the smallest capacity with which ``shards`` greedily filled shards hold all groups.
+    """Shard ends for the smallest capacity with which ``shards`` shards hold all groups.
 
     A capacity is feasible if the fill reaches the total with known group ends, and infeasible if
     it fails even with upper bounds; only when neither is certain are more ends fetched, around
@@ -90,7 +111,7 @@ def smallest_capacity_cuts(ends: DataFrame, total: int, largest: int, shards: in
         cuts = fill(low, shards, total, groups.below)
         unsure = {groups.below(min(total, x + low)) for x in [0, *cuts[:-1]]} & groups.open
         if not unsure:
-            return cuts
+            return spread(groups, low, shards)
         groups.refine(unsure)
 
 
@@ -99,7 +120,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
 
     A row's size is its text in UTF-8 bytes plus 1 (null: 1). Rows with equal texts form a group
     that stays together; null counts as empty. Groups are ordered by a hash of their text, and the
-    order is cut so that the largest shard is as small as a contiguous cut allows. ``slot`` numbers
+    order is cut so that the largest shard is as small as a contiguous cut allows; the other groups
+    spread over all other shards. ``slot`` numbers
     the rows of a shard from 0 without gaps, in an order that mixes groups. Repeated rows each get
     a slot; there may be fewer shards than asked for if there are few groups; an empty table gives
     no rows. Other columns of ``docs`` play no part.
