@@ -28,7 +28,7 @@ def words(text: str | None) -> list[bytes]:
 class WindowSet:
     """Word windows of benchmark items, searched by rolling hash and verified word by word."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], width: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], width: int):
         self.numbers: dict[bytes, int] = {}
         self.items: dict[tuple[int, ...], list[str]] = {}
         for name, text in items:
@@ -36,7 +36,7 @@ class WindowSet:
             size = min(width, len(ids))
             for k in range(len(ids) - size + 1):
                 owners = self.items.setdefault(tuple(ids[k:k + size]), [])
-                if not owners or owners[-1] != name:
+                if name is not None and (not owners or owners[-1] != name):
                     owners.append(name)
         self.hashes = {}
         for size in sorted({len(x) for x in self.items}):
@@ -65,7 +65,7 @@ class WindowSet:
             at[at == len(known)] = 0
             for start in np.flatnonzero(known[at] == rolled).tolist():
                 owners = self.items.get(tuple(ids[start:start + size].tolist()))
-                if owners:
+                if owners is not None:
                     spans.append((start, start + size))
                     items.update(owners)
         return spans, items
@@ -85,7 +85,7 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _window_sets(benchmark: DataFrame, width: int, limit: int, id_col: str, text_col: str):
     """Window sets of at most ``limit`` windows each, read item by item from the benchmark."""
     batch, size = [], 0
-    for row in benchmark.select(F.col(id_col).cast("string"), text_col).dropna().toLocalIterator():
+    for row in benchmark.select(F.col(id_col).cast("string"), text_col).dropna(subset=[text_col]).toLocalIterator():
         text = words(row[1])
         while text:
             # A very long item continues in the next set, overlapping by all but one word of a window.
@@ -122,7 +122,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, out: str = "found", wi
 
     A window is ``width`` consecutive words of an item; an item of fewer words is one window. A
     span covers every word inside any occurrence. Null or empty texts have no words and no hits;
-    items without an id or words have no windows; an empty benchmark hits nothing. An existing
+    items without words have no windows; hits of items without an id count, but name no item; an empty benchmark hits nothing. An existing
     column named ``out`` is replaced; all other columns and repeated rows stay.
 
     The driver reads the benchmark item by item and broadcasts at most about ``max_windows``
