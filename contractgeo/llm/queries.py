@@ -7,13 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractgeo.llm import byte_bpe, decontaminate, line_dedup, quality_model, quality_rules, secret_scan, sharding, simhash, token_files
+from contractgeo.llm import byte_bpe, decontaminate, line_dedup, piece_bpe, quality_model, quality_rules, secret_scan, sharding, simhash, token_files
 from contractgeo.session import materialize, new_work_dir
 
 SHARDS = 8
 END_OF_DOCUMENT = 1
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +103,12 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.size("found.items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
                        (F.size("found.spans") > 0).alias("contaminated"))
+
+
+def tokenize_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count, and digests of the sentencepiece ids and of the decoded text, of every document."""
+    bpe = piece_bpe.share(spark, _tokenizer(PIECE_MODEL, tokenizer_dir))
+    encoded = _table(spark, data_dir, "documents").select("doc_id", piece_bpe.encode(F.col("text"), bpe).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(piece_bpe.decode(F.col("ids"), bpe), 256).alias("decoded_sha256"))
