@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +11,16 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from contractgeo.llm.memory import WordMemory
+
 # How text is cut before merging: contractions, words, numbers, other characters, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# No piece goes on past white space but for one blank before a word, so a text may first be cut there.
-WHITE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
-# Words remembered per worker process; the memory starts anew when it is full.
-REMEMBERED = 500_000
-# Longer words are rare and not remembered.
-MAX_REMEMBERED = 64
 
 # Children of a node in the segment tree.
 FAN = 32
-NO_PAIR = 1 << 62
+# Above every rank times every position.
+NO_RANK = 1 << 60
+NO_PAIR = NO_RANK
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,37 +42,33 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     size = len(piece)
     rank = ranks.get
     after, before = list(range(1, size + 2)), list(range(-1, size))
-    pairs = [NO_PAIR if (r := rank(piece[k:k + 2])) is None else r * size + k for k in range(size - 1)]
+    pairs = [rank(piece[k:k + 2], NO_RANK) * size + k for k in range(size - 1)]
+    pairs.append(NO_PAIR)
     levels = [pairs]
     while len(levels[-1]) > FAN:
         levels.append([min(levels[-1][k:k + FAN]) for k in range(0, len(levels[-1]), FAN)])
     top = levels[-1]
-    while (low := min(top)) != NO_PAIR:
+    while (low := min(top)) < NO_RANK:
         k = low % size
         gone = after[k]
         end = after[k] = after[gone]
         before[end] = k
-        changed = [k]
-        if gone < size - 1:
-            pairs[gone] = NO_PAIR
-            changed.append(gone)
-        r = rank(piece[k:after[end]]) if end < size else None
-        pairs[k] = NO_PAIR if r is None else r * size + k
+        pairs[gone] = NO_PAIR
+        pairs[k] = rank(piece[k:after[end]], NO_RANK) * size + k if end < size else NO_PAIR
         left = before[k]
         if left >= 0:
-            r = rank(piece[left:end])
-            pairs[left] = NO_PAIR if r is None else r * size + left
-            changed.append(left)
+            pairs[left] = rank(piece[left:end], NO_RANK) * size + left
         if top is not pairs:
-            _refresh(levels, changed)
+            _refresh(levels, {k, gone, max(left, 0)})
     ids, k = [], 0
     while k < size:
-        ids.append(ranks[piece[k:after[k]]])
-        k = after[k]
+        end = after[k]
+        ids.append(ranks[piece[k:end]])
+        k = end
     return ids
 
 
-def _refresh(levels: list[list[int]], changed: list[int]) -> None:
+def _refresh(levels: list[list[int]], changed: set[int]) -> None:
     """Recompute the minima above changed positions, level by level."""
     for lower, upper in zip(levels, levels[1:]):
         changed = {k // FAN for k in changed}
@@ -83,37 +76,20 @@ def _refresh(levels: list[list[int]], changed: list[int]) -> None:
             upper[k] = min(lower[k * FAN:(k + 1) * FAN])
 
 
-class Memory(dict):
-    """Token ids (as bytes) of the words met so far."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-        self.split = regex.compile(SPLIT).findall
-
-    def __missing__(self, word: str) -> bytes:
-        ids = [i for piece in self.split(word) for i in merge_piece(piece.encode("utf-8", "replace"), self.ranks)]
-        packed = np.array(ids, "<i4").tobytes()
-        if len(word) <= MAX_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = packed
-        return packed
-
-
 class ByteBpe:
     """Encoder and decoder for one rank table."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.memory = Memory(ranks)
+        self.split = regex.compile(SPLIT).findall
+        self.memory = WordMemory(lambda piece: array("i", merge_piece(piece.encode("utf-8", "replace"), ranks)).tobytes())
 
     def __reduce__(self):
         return ByteBpe, (self.ranks,)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.memory.__getitem__, WORD.findall(text))), "<i4")
+        return np.frombuffer(b"".join(map(self.memory.__getitem__, self.split(text))), "<i4")
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from contractgeo.llm.files import read_files, write_files
 from contractgeo.llm.id_coder import BLOCK_IDS, decode_block, encode_block
+from contractgeo.llm.memory import WordMemory
 
 MAGIC = b"IDFILE1\0"
 # Task, number within the task, documents, ids, blocks.
@@ -25,8 +27,6 @@ HEADER = struct.Struct(">8s5Q")
 FILE_IDS = 4 * BLOCK_IDS
 
 WORD = re.compile(r"[^ \t-\r]+")
-# Words remembered per worker process; the memory starts anew when it is full.
-REMEMBERED = 500_000
 
 
 class WordEncoder:
@@ -38,23 +38,17 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
-        self.memory: dict[str, bytes] = {}
+        self.memory = WordMemory(self._encode_word)
 
     def __reduce__(self):
         return WordEncoder, (self.definition,)
 
+    def _encode_word(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        words = WORD.findall(text)
-        new = [w for w in dict.fromkeys(words) if w not in self.memory]
-        if new:
-            if len(self.memory) + len(new) > REMEMBERED:
-                self.memory.clear()
-                new = list(dict.fromkeys(words))
-            for word in new:
-                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-                self.memory[word] = np.array(ids, "<u4").tobytes()
-        return b"".join(map(self.memory.__getitem__, words))
+        return b"".join(map(self.memory.__getitem__, WORD.findall(text)))
 
 
 def pack_file(task: int, number: int, doc_ids: list[int | None], texts: list[bytes]) -> bytes:
