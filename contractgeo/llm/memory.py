@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 # Words remembered per generation and worker process. Longer words are rare and not remembered.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 MAX_LENGTH = 64
 
 

@@ -19,6 +19,9 @@ from contractgeo.llm.memory import WordMemory
 BLANK = "▁"
 RUN = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
+# Merged runs that are compared with the library's ids in one call.
+CHECKED_AT_ONCE = 10_000
+
 
 def part_pattern(pieces: Iterable[str]) -> re.Pattern:
     """Where a run can be cut on, because no piece reaches over: after a word, before other characters.
@@ -59,6 +62,8 @@ class PieceBpe:
         ids = b"".join(map(self.parts.__getitem__, self.cut(run)))
         if run != BLANK:  # the library adds no blank to an empty text
             self.unchecked.append((run, ids))
+            if len(self.unchecked) >= CHECKED_AT_ONCE:
+                self.check()
         return ids
 
     def merge(self, run: str) -> bytes:
@@ -119,8 +124,7 @@ def share(spark: SparkSession, path: str):
 def encode(text: Column, bpe) -> Column:
     """Token ids of whole texts as ``array<int>``; null and empty texts have none.
 
-    After every Arrow batch, what was merged in it is compared with the ids of the sentencepiece
-    library, and a difference raises an error. Strings of control pieces in a text are ordinary text.
+    What is merged in an Arrow batch is compared with the ids of the sentencepiece library, and a difference raises an error. Strings of control pieces in a text are ordinary text.
     """
 
     @F.arrow_udf("array<int>")
@@ -138,6 +142,7 @@ def decode(ids: Column, bpe) -> Column:
 
     @F.arrow_udf("string")
     def to_text(rows: pa.Array) -> pa.Array:
-        return pa.array([bpe.value.library.decode(x or []) for x in rows.to_pylist()], pa.string())
+        # One row at a time: a batch of lists of numbers takes ten times the memory of its ids.
+        return pa.array([bpe.value.library.decode(x.values.to_pylist() if x.is_valid else []) for x in rows], pa.string())
 
     return to_text(ids)
