@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contractgeo.session import materialize
+
 WINDOW = 10
 # Windows broadcast at once (about 100 bytes each). A larger benchmark is scanned in several sets.
 MAX_WINDOWS = 1_000_000
@@ -128,9 +130,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, out: str = "found", wi
     The driver reads the benchmark item by item and broadcasts at most about ``max_windows``
     windows at once; a larger benchmark is scanned set after set, each adding to the same column.
     """
-    found = None
+    found = shared = None
     texts = docs.drop(out)
     for windows in _window_sets(benchmark, width, max_windows, item_id_col, item_text_col):
+        if shared is not None:
+            # What earlier sets found is written, so that workers hold one set at a time.
+            texts = materialize(texts, "benchmark-hits")
+            shared.unpersist()
         shared = docs.sparkSession.sparkContext.broadcast(windows)
         texts = texts.withColumn(out, _scan(shared, F.col(text_col), found))
         found = F.col(out)

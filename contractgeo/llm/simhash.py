@@ -126,8 +126,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2,
     """
     groups = near_duplicates(docs, shingle, max_distance, id_col, text_col)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
-    best = groups.groupBy("component").agg(F.min(order).alias("best")).select(
-        F.col("best.doc_id").alias("kept_id"), F.col("best.content").alias("kept_content"))
-    texts = docs.withColumn("kept_content", F.xxhash64(text_col)).withColumn("kept_id", F.col(id_col))
-    same = texts["kept_id"].eqNullSafe(best["kept_id"]) & (texts["kept_content"] == best["kept_content"])
-    return texts.join(best, same, "left_semi").dropDuplicates(["kept_id", "kept_content"]).select(*docs.columns)
+    best = groups.groupBy("component").agg(F.min(order).alias("best")).select("best.doc_id", "best.content")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("content"))
+    same = rows["doc_id"].eqNullSafe(best["doc_id"]) & (rows["content"] == best["content"])
+    return rows.join(best, same, "left_semi").dropDuplicates(["doc_id", "content"]).select("row.*")
