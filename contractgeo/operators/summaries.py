@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractgeo.functions.dates import in_congress, parse_date
@@ -157,22 +157,21 @@ def district_agency_pivot(agency_summary: DataFrame, agencies: list[str] | None
     keyed = agency_summary.withColumn("_agency", F.coalesce(F.col("agency"), F.lit("(none)")))
     if agencies is None:
         agencies = sorted(r["_agency"] for r in keyed.select("_agency").distinct().collect())
-    pivoted = keyed.groupBy("GEOID").pivot("_agency", agencies).agg(
-        F.first("total_obligation").alias("total"),
-        F.first("transactions").alias("transactions"),
-        F.first("recipients").alias("recipients"),
-        F.first("top_recipient").alias("top_recipient"),
-    )
-    renames = {}
-    fills = {}
+    # Agencies whose names read alike get numbers, in the order of their names.
+    names, taken = {}, set()
     for a in agencies:
-        for part in ("total", "transactions", "recipients", "top_recipient"):
-            src = f"{a}_{part}"
-            dst = f"{_slug(a)}__{part}"
-            renames[src] = dst
-            if part != "top_recipient":
-                fills[dst] = 0
-    out = pivoted.withColumnsRenamed(renames)
-    for col_name, value in fills.items():
-        out = out.withColumn(col_name, F.coalesce(F.col(col_name), F.lit(value).cast(out.schema[col_name].dataType)))
-    return out
+        name, n = _slug(a), 1
+        while name in taken:
+            n += 1
+            name = f"{_slug(a)}_{n}"
+        taken.add(name)
+        names[a] = name
+
+    def cell(agency: str, column: str, part: str, empty: str | None) -> Column:
+        value = F.first(F.when(F.col("_agency") == agency, F.col(column)), ignorenulls=True)
+        return (value if empty is None else F.coalesce(value, F.lit(0).cast(empty))).alias(f"{names[agency]}__{part}")
+
+    parts = [("total_obligation", "total", "decimal(38,2)"), ("transactions", "transactions", "long"),
+             ("recipients", "recipients", "long"), ("top_recipient", "top_recipient", None)]
+    cells = [cell(a, *part) for a in agencies for part in parts]
+    return keyed.groupBy("GEOID").agg(*cells) if cells else keyed.select("GEOID").distinct()

@@ -8,17 +8,18 @@ they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contractgeo.operators import cascade as cas
 from contractgeo.operators import districts as dis
 from contractgeo.operators import geocode as geo
-from contractgeo.operators import geometry, ingest, reports, sketches, spatial, summaries
+from contractgeo.operators import geometry, identities, inexact, ingest, reports, sketches, spatial, summaries
 from contractgeo.operators.prediction import address_match_prediction as predict_matches
 from contractgeo.operators.store import GeocodeLedger, MasterStore
 from contractgeo.plans.chain import ContractChain
 from contractgeo.schemas import ADDRESS_KEYS, MASTER_COLUMNS
-from contractgeo.session import new_work_dir
+from contractgeo.session import materialize, new_work_dir
 from contractgeo.sources.files import EXACT_CSV
 
 DEFAULT_AGENCY = "DEPT OF THE ARMY"
@@ -103,6 +104,11 @@ def recipient_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.recipient_address_history(_chain(spark, data_dir).master)
 
 
+def recipient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recipients under all their identifiers and spellings, with what they received."""
+    return identities.recipient_identities(_chain(spark, data_dir).master)
+
+
 # ---- addresses and geocoding ------------------------------------------------------------
 
 def distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +167,13 @@ def geocode_addresses(spark: SparkSession, data_dir: str, root: str | None = Non
     return ledger.read(GEOCODE_SCHEMA).select(*ADDRESS_KEYS, "lat", "lon", "match")
 
 
+def geocode_inexact(spark: SparkSession, data_dir: str, edits: int = inexact.DEFAULT_EDITS) -> DataFrame:
+    """Addresses without an exact point, placed on the point with the nearest spelling."""
+    c = _chain(spark, data_dir)
+    pending = materialize(c.geocoded.where(F.col("match") == geo.NO_MATCH).select(*ADDRESS_KEYS), "unmatched")
+    return inexact.geocode_inexact(pending, c.table("address_points"), edits)
+
+
 def locate_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chain(spark, data_dir).located
 

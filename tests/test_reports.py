@@ -1,6 +1,7 @@
 """District reports: totals conservation, brute-force top-k, sketch error bounds, held-out accuracy."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from contractgeo.operators.geometry import reproject_installations
 from contractgeo.operators.ingest import align_columns
 from contractgeo.operators.prediction import holdout_accuracy
 from contractgeo.operators.reports import archive_changes
+from contractgeo.operators.summaries import district_agency_pivot
 from contractgeo.plans import jobs
 from contractgeo.plans.chain import ContractChain
 
@@ -24,8 +26,9 @@ def test_district_totals_plus_unassigned_equal_window_total(spark, sf001):
     c = ContractChain(spark, sf001)
     summary_total = c.summary.agg(F.sum("total_obligation")).first()[0] or 0
     window_total = c.window.agg(F.sum(amount())).first()[0] or 0
-    placed = c.window_placed.select("contract_transaction_unique_key")
-    unplaced_total = c.window.join(placed, "contract_transaction_unique_key", "left_anti").agg(F.sum(amount())).first()[0] or 0
+    assigned = c.window_assignments.where("GEOID is not null").withColumn("placed", F.lit(True))
+    unplaced = c.window.join(assigned, ["lon", "lat"], "left").where("placed is null")
+    unplaced_total = unplaced.agg(F.sum(amount())).first()[0] or 0
     assert summary_total + unplaced_total == window_total
 
 
@@ -171,3 +174,11 @@ def test_obligation_near_installations_matches_brute_force(spark, sf001):
         amounts = [r.a for r in mine if r.a is not None]
         assert tuple(got[land_id])[2:] == (
             len(mine), len({r.clean_uei for r in mine} - {None}), sum(amounts) if amounts else None)
+
+
+def test_pivot_takes_agencies_that_read_alike(spark):
+    rows = [("01", "Dept. X", Decimal(1), "a"), ("01", "DEPT X", Decimal(2), "b"), ("02", "Dept X`s", Decimal(3), "c")]
+    summary = spark.createDataFrame(rows, "GEOID string, agency string, total_obligation decimal(38,2), top_recipient string").withColumns(
+        {"transactions": F.lit(1).cast("long"), "recipients": F.lit(1).cast("long")})
+    got = {r.GEOID: r for r in district_agency_pivot(summary).collect()}
+    assert (got["01"].dept_x__total, got["01"].dept_x_2__total, got["01"].dept_x_s__total) == (2, 1, 0)
