@@ -64,10 +64,13 @@ def master_rows(contract_actions: DataFrame, chosen_archives: DataFrame) -> Data
     whole path from scan to output runs without a shuffle.
     """
     chosen = F.broadcast(chosen_archives.select(F.col("file_name").alias("archive_name")).distinct())
-    rows = contract_actions.join(chosen, "archive_name", "left_semi")
-    rows = with_null_tokens(align_columns(rows, keep=["archive_name"]))
-    rows = filter_us_rows(rows)
-    return with_clean_keys(rows).select(*MASTER_COLUMNS)
+    return cleaned_rows(contract_actions.join(chosen, "archive_name", "left_semi"))
+
+
+def cleaned_rows(rows: DataFrame) -> DataFrame:
+    """US rows with missing-value tokens as NULL and the six cleaned keys, in the master's columns."""
+    us_rows = filter_us_rows(with_null_tokens(align_columns(rows, keep=["archive_name"])))
+    return with_clean_keys(us_rows).select(*MASTER_COLUMNS)
 
 
 def clean_address_lines(contract_actions: DataFrame) -> DataFrame:

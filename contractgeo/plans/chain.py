@@ -29,7 +29,12 @@ class ContractChain:
         congress: int = summaries.DEFAULT_CONGRESS,
         materialize_tables: bool = True,
         history: DataFrame | None = None,
+        tables: dict[str, DataFrame] | None = None,
+        master: DataFrame | None = None,
     ):
+        """``tables`` replaces tables of the folder by name; ``master`` is used instead of one derived from raw rows."""
+        self.tables = tables or {}
+        self._master = master
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.congress = congress
@@ -42,7 +47,7 @@ class ContractChain:
         return materialize(df, name) if self.materialize_tables else df
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.data_dir, name)
 
     # ---- ingest ----------------------------------------------------------------------
     @cached_property
@@ -56,6 +61,8 @@ class ContractChain:
         Every consumer reads a column subset, and the raw Parquet scan prunes columns as well
         as a written master would, so writing the full-width master here would only add I/O.
         """
+        if self._master is not None:
+            return self._master
         return ingest.master_rows(self.table("contract_actions"), self.chosen_archives)
 
     @cached_property
