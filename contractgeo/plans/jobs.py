@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from contractgeo.operators import cascade as cas
 from contractgeo.operators import districts as dis
 from contractgeo.operators import geocode as geo
-from contractgeo.operators import geometry, identities, inexact, ingest, reports, sketches, spatial, summaries
+from contractgeo.operators import geometry, identities, inexact, ingest, overlap, reports, sketches, spatial, summaries, tiles
 from contractgeo.operators.prediction import address_match_prediction as predict_matches
 from contractgeo.operators.store import GeocodeLedger, MasterStore
 from contractgeo.plans.chain import ContractChain
@@ -308,6 +308,14 @@ def lands_in_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.join(installations.select("land_id", "name"), "land_id").select("land_id", "name", "GEOID")
 
 
+def installation_district_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each installation's area is split among districts."""
+    c = _chain(spark, data_dir)
+    installations = c.table("installations")
+    lands = installations.select("land_id", "name").join(geometry.reproject_installations(installations), "land_id")
+    return overlap.installation_district_shares(lands, c.layer)
+
+
 # ---- district reports -----------------------------------------------------------------------
 
 def district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,6 +342,12 @@ def map_ready_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(points.schema).options(**EXACT_CSV).csv(folder)
 
 
+def address_density_tiles(spark: SparkSession, data_dir: str, most: int = tiles.MOST_PER_TILE,
+                          deepest: int = tiles.DEEPEST_LEVEL) -> DataFrame:
+    """Map tiles with their number of recipient addresses, smaller where addresses are denser."""
+    return tiles.density_tiles(summaries.map_ready_addresses(_chain(spark, data_dir).window), most, deepest)
+
+
 def committee_agency_view(spark: SparkSession, data_dir: str, agency: str = DEFAULT_AGENCY, committee: str = DEFAULT_COMMITTEE) -> DataFrame:
     c = _chain(spark, data_dir)
     return summaries.committee_agency_view(c.layer, c.agency_summary, agency, committee)
