@@ -93,10 +93,14 @@ def fiscal_year_check(actions: DataFrame) -> DataFrame:
 
 def duplicate_transactions(actions: DataFrame) -> DataFrame:
     """Keys seen in more than one row, with archive, version and amount disagreement counts."""
-    per = actions.groupBy("contract_transaction_unique_key").agg(
+    # Rows are told apart by a hash, so that 51 columns needn't be shuffled. NULL differs from empty text.
+    missing = F.array(*(F.col(c).isNull() for c in STANDARD_COLUMNS))
+    rows = actions.select("contract_transaction_unique_key", "archive_name", "federal_action_obligation",
+                          F.xxhash64(*STANDARD_COLUMNS, missing).alias("version"))
+    per = rows.groupBy("contract_transaction_unique_key").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("archive_name").alias("n_archives"),
-        F.count_distinct(F.struct(*STANDARD_COLUMNS)).alias("n_versions"),
+        F.count_distinct("version").alias("n_versions"),
         (F.count_distinct(F.struct("federal_action_obligation")) > 1).alias("obligation_differs"),
     )
     return per.where(F.col("n_rows") > 1)

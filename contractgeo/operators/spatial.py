@@ -165,6 +165,10 @@ def lands_in_districts(lands: DataFrame, districts: DataFrame, edge_cell: float
     lands = lands.where(F.col("rings").isNotNull()).select("land_id", "rings")
     polys = districts.where(F.col("GEOID").isNotNull()).select("GEOID", "rings")
     land_edges, district_edges = _edge_cells(lands, ["land_id"], edge_cell), _edge_cells(polys, ["GEOID"], edge_cell)
+    # A district border away from all lands can't prove an overlap.
+    box = ring_bbox(F.flatten("rings"))
+    near = lands.select(F.inline(cells_covering(box["minx"], box["maxx"], box["miny"], box["maxy"], edge_cell))).distinct()
+    district_edges = district_edges.join(near, ["cx", "cy"], "left_semi")
     points = _border_points(land_edges, district_edges).union(_border_points(district_edges, land_edges)).distinct()
     points = points.select("px", "py", F.col("px").alias("x"), F.col("py").alias("y"))
     in_land = locate_points(points, ["px", "py"], lands, ["land_id"]).where("inside and not on_edge")

@@ -16,6 +16,7 @@ from contractgeo.operators import cascade as cas
 from contractgeo.operators import districts as dis
 from contractgeo.operators import geocode as geo
 from contractgeo.operators import ingest, spatial, summaries
+from contractgeo.schemas import MASTER_LOCATION_COLUMNS
 from contractgeo.sources import gazetteers
 from contractgeo.session import materialize
 from contractgeo.sources.tables import read_table
@@ -103,6 +104,12 @@ class ContractChain:
     def enriched(self) -> DataFrame:
         return self._keep(cas.enrich_transactions(self.master, self.cascade, self.imputed), "geocoded-master")
 
+    def geocoded_rows(self, *columns: str) -> DataFrame:
+        """Master rows with only the given columns and their coordinate."""
+        rows = self.master.select(*dict.fromkeys([*columns, *MASTER_LOCATION_COLUMNS]))
+        placed = cas.enrich_transactions(rows, self.cascade, self.imputed)
+        return self._keep(placed.select(*columns, "lat", "lon", "match", "match_rank"), "geocoded-rows")
+
     # ---- districts -------------------------------------------------------------------
     @cached_property
     def layer(self) -> DataFrame:
@@ -110,7 +117,10 @@ class ContractChain:
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return spatial.assign_district(self.enriched.select("lon", "lat"), self.layer)
+        """District of every coordinate; the distinct locations have all of them."""
+        locations = self.master.select(*MASTER_LOCATION_COLUMNS).distinct()
+        placed = cas.enrich_transactions(locations, self.cascade, self.imputed)
+        return spatial.assign_district(placed.select("lon", "lat"), self.layer)
 
     # ---- reports ---------------------------------------------------------------------
     @cached_property
@@ -131,7 +141,8 @@ class ContractChain:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return summaries.district_facts(self.window, self.window_assignments)
+        """Written once, since a report reads them several times."""
+        return self._keep(summaries.district_facts(self.window, self.window_assignments), "district-facts")
 
     @cached_property
     def summary(self) -> DataFrame:

@@ -221,7 +221,7 @@ def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.match_label_counts(_chain(spark, data_dir).enriched)
+    return reports.match_label_counts(_chain(spark, data_dir).geocoded_rows("federal_action_obligation"))
 
 
 def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,7 +368,8 @@ def committee_district_obligations(spark: SparkSession, data_dir: str) -> DataFr
 
 def reported_vs_located_district(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _chain(spark, data_dir)
-    return reports.reported_vs_located_district(c.enriched, c.assignments, c.layer)
+    rows = c.geocoded_rows("prime_award_transaction_recipient_cd_current")
+    return reports.reported_vs_located_district(rows, c.assignments, c.layer)
 
 
 def obligation_near_installations(spark: SparkSession, data_dir: str, distance_km: float = 10.0) -> DataFrame:

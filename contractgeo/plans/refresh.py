@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from contractgeo.plans.chain import ContractChain
 from contractgeo.schemas import MASTER_ADDRESS_KEYS
-from contractgeo.session import materialize
 
 OUTPUT_COLUMNS = ["contract_transaction_unique_key", *MASTER_ADDRESS_KEYS, "lat", "lon", "match"]
 
@@ -15,7 +14,7 @@ OUTPUT_COLUMNS = ["contract_transaction_unique_key", *MASTER_ADDRESS_KEYS, "lat"
 def refresh(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> DataFrame:
     """One refresh: geocode unseen addresses, rerun the fallbacks for all locations and republish."""
     chain = ContractChain(spark, data_dir, history=history)
-    return materialize(chain.enriched.select(*OUTPUT_COLUMNS), "geocoded-refresh")
+    return chain.geocoded_rows(*OUTPUT_COLUMNS[:-3]).select(*OUTPUT_COLUMNS)
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:

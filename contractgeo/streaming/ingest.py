@@ -9,7 +9,7 @@ archive (by the date in its name) wins for each transaction key, whatever order
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,16 +146,14 @@ class StreamingDistrictTotals:
             F.struct(keyed["old.has_date"], keyed["old.archive_date"], keyed["old.content"])
             == F.struct(keyed["new.has_date"], keyed["new.archive_date"], keyed["new.content"])
         )
-        changed = keyed.where(~same)
-        added = changed.select(
-            F.col("new.cd").alias("cd"), F.lit(1).alias("d_rows"),
-            F.col("new.amount").isNotNull().cast("int").alias("d_valid"), _amount_of("new").alias("d_amount"),
-        )
-        retracted = changed.where(F.col("old").isNotNull()).select(
-            F.col("old.cd").alias("cd"), F.lit(-1).alias("d_rows"),
-            (-F.col("old.amount").isNotNull().cast("int")).alias("d_valid"), (-_amount_of("old")).alias("d_amount"),
-        )
-        return added.unionByName(retracted)
+        def change(version: str, sign: int) -> Column:
+            valid = F.col(f"{version}.amount").isNotNull().cast("int")
+            return F.struct(F.col(f"{version}.cd").alias("cd"), F.lit(sign).alias("d_rows"), (valid * sign).alias("d_valid"),
+                            (_amount_of(version) if sign > 0 else -_amount_of(version)).alias("d_amount"))
+
+        # What a key adds now and what it added before come from one pass over the updated keys.
+        changes = F.array_compact(F.array(change("new", 1), F.when(F.col("old").isNotNull(), change("old", -1))))
+        return keyed.where(~same).select(F.inline(changes))
 
     def _apply(self, updated: DataFrame, batch_id: int) -> None:
         change = self._deltas(updated).groupBy("cd").agg(
