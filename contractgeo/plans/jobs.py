@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from contractgeo.operators import cascade as cas
 from contractgeo.operators import districts as dis
 from contractgeo.operators import geocode as geo
-from contractgeo.operators import geometry, identities, inexact, ingest, overlap, reports, sketches, spatial, summaries, tiles
+from contractgeo.operators import crossings, geometry, identities, inexact, ingest, overlap, reports, sketches, spatial, summaries, tiles
 from contractgeo.operators.prediction import address_match_prediction as predict_matches
 from contractgeo.operators.store import GeocodeLedger, MasterStore
 from contractgeo.plans.chain import ContractChain
@@ -137,9 +137,16 @@ def parse_geocoder_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.parse_geocoder_replies(_chain(spark, data_dir).table("geocode_replies"))
 
 
-def resume_geocode_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_geocode_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Save the replies that came in to a ledger, and list the requests that it doesn't answer.
+
+    With ``root``, the ledger stored there is continued: only replies that it lacks are saved.
+    """
     c = _chain(spark, data_dir)
-    return geo.resume_geocode_batches(c.table("geocode_requests"), c.table("geocode_replies"))
+    ledger = GeocodeLedger(spark, root or new_work_dir(spark, "reply-ledger"))
+    replies = geo.parse_geocoder_replies(c.table("geocode_replies"))
+    ledger.append(replies.join(ledger.read(replies.schema).select("result_file", "id"), ["result_file", "id"], "left_anti"))
+    return geo.resume_geocode_batches(c.table("geocode_requests"), ledger.read(replies.schema))
 
 
 def attach_geocoder_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,6 +282,11 @@ def validate_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     return dis.validate_polygons(_chain(spark, data_dir).table("districts"))
 
 
+def repair_crossing_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District features redrawn so that no rings cross, with the area they cover."""
+    return crossings.repair_crossing_polygons(dis.validate_polygons(_chain(spark, data_dir).table("districts")))
+
+
 def district_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _chain(spark, data_dir)
     return dis.district_checks(c.layer, dis.validate_polygons(c.table("districts")))
