@@ -180,3 +180,21 @@ def reported_vs_located_district(enriched: DataFrame, assignments: DataFrame, la
     rows = rows.join(points, ["lon", "lat"], "left")
     per = rows.groupBy("reported", "located").agg(F.sum("n").alias("transactions"))
     return per.withColumn("agree", F.coalesce(F.col("reported") == F.col("located"), F.lit(False)))
+
+
+def coordinate_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Recipient locations that appeared, vanished or moved between two geocoded masters.
+
+    All rows of a location share its coordinate and label in either master. NULL equals NULL in its
+    eight keys. Both masters meet in one grouping, which reduces them to locations before the shuffle.
+    """
+    def side(rows: DataFrame, mine: str, other: str) -> DataFrame:
+        place = F.struct("lat", "lon", "match")
+        return rows.select(*(F.col(m).alias(k) for m, k in zip(MASTER_LOCATION_COLUMNS, LOCATION_KEYS)), place.alias(mine),
+                           F.when(F.lit(False), place).alias(other))
+
+    both = side(before, "old", "new").unionByName(side(after, "new", "old")).groupBy(*LOCATION_KEYS).agg(
+        F.max("old").alias("old"), F.max("new").alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *LOCATION_KEYS, change.alias("change"), *(F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in ("old", "new") for c in ("lat", "lon", "match")))

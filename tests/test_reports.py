@@ -9,10 +9,11 @@ from contractgeo.functions.numbers import amount
 from contractgeo.operators.geometry import reproject_installations
 from contractgeo.operators.ingest import align_columns
 from contractgeo.operators.prediction import holdout_accuracy
-from contractgeo.operators.reports import archive_changes
+from contractgeo.operators.reports import archive_changes, coordinate_changes
 from contractgeo.operators.summaries import district_agency_pivot
 from contractgeo.plans import jobs
 from contractgeo.plans.chain import ContractChain
+from contractgeo.schemas import MASTER_LOCATION_COLUMNS
 
 
 def test_enrichment_preserves_rows_and_obligation(spark, sf001):
@@ -182,3 +183,17 @@ def test_pivot_takes_agencies_that_read_alike(spark):
         {"transactions": F.lit(1).cast("long"), "recipients": F.lit(1).cast("long")})
     got = {r.GEOID: r for r in district_agency_pivot(summary).collect()}
     assert (got["01"].dept_x__total, got["01"].dept_x_2__total, got["01"].dept_x_s__total) == (2, 1, 0)
+
+
+def test_coordinate_changes(spark):
+    columns = [*MASTER_LOCATION_COLUMNS, "lat", "lon", "match"]
+    schema = ", ".join(f"{c} {'double' if c in ('lat', 'lon') else 'string'}" for c in columns)
+
+    def rows(*places):
+        return spark.createDataFrame([(key, *[None] * 7, *place) for key, *place in places for _ in range(2)], schema)
+
+    before = rows(("same", 1.0, 2.0, "Match"), ("gone", None, None, None), (None, 1.0, 2.0, "Match"), ("found", None, None, None))
+    after = rows(("same", 1.0, 2.0, "Match"), ("new", None, None, None), (None, 1.0, 2.0, "Zip Only"), ("found", 3.0, 4.0, "Match"))
+    got = {r.uei: tuple(r)[8:] for r in coordinate_changes(before, after).collect()}
+    assert got == {"gone": ("removed", *[None] * 6), "new": ("added", *[None] * 6), None: ("changed", 1.0, 2.0, "Match", 1.0, 2.0, "Zip Only"),
+                   "found": ("changed", None, None, None, 3.0, 4.0, "Match")}
