@@ -64,17 +64,17 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token count, and digests of the token ids and of the decoded bytes, of every document."""
+    """Token count, digests of the token ids and of the decoded bytes, and the ids of every document."""
     bpe = byte_bpe.share(docs.sparkSession, _tokenizer(BYTE_RANKS, tokenizer_dir))
     encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), bpe).alias("ids"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                          F.sha2(byte_bpe.decode(F.col("ids"), bpe), 256).alias("decoded_sha256"))
+                          F.sha2(byte_bpe.decode(F.col("ids"), bpe), 256).alias("decoded_sha256"), "ids")
 
 
 def tokenize_bytes(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Byte-level token ids of every document, decoded again."""
-    return encode_and_decode(_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Count and digests of the byte-level token ids of every document, decoded again."""
+    return encode_and_decode(_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
