@@ -25,7 +25,8 @@ HITS = "anchor_id long, slot int, id long, score long"
 def read_vectors(batch: pa.RecordBatch, width: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, labels and scaled components of a batch ``id, label, vector``.
 
-    Rows with a component that is null or not finite are left out. Vectors are cut or filled with zeros to ``width``, by default the longest length.
+    Rows with a component that is null or not finite are left out. Vectors are cut or filled with zeros
+    to ``width``, by default the longest length.
     """
     vectors = batch.column(2)
     sizes = np.asarray(pc.list_value_length(vectors), np.int64)

@@ -124,7 +124,8 @@ def share(spark: SparkSession, path: str):
 def encode(text: Column, bpe) -> Column:
     """Token ids of whole texts as ``array<int>``; null and empty texts have none.
 
-    What is merged in an Arrow batch is compared with the ids of the sentencepiece library, and a difference raises an error. Strings of control pieces in a text are ordinary text.
+    What is merged in an Arrow batch is compared with the ids of the sentencepiece library, and a
+    difference raises an error. Strings of control pieces in a text are ordinary text.
     """
 
     @F.arrow_udf("array<int>")
