@@ -88,7 +88,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataF
     index = values.select(F.col("value").alias("one"), F.explode(filed).alias("chain"))
     lookups = values.select(F.col("value").alias("other"), F.explode(looked_up).alias("chain"))
     near = F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= max_distance
-    found = index.join(lookups, "chain").where((F.col("one") != F.col("other")) & near)
+    # Both sides grow with the corpus. Their compact sources look small enough to be collected by the driver.
+    found = index.hint("merge").join(lookups, "chain").where((F.col("one") != F.col("other")) & near)
     return found.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct()
 
 
@@ -110,10 +111,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id
                                      fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_distance))
-    grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("component"))
     first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(grouped.drop("first_id").join(first, "component"), "fingerprint").select(
+    named = grouped.drop("first_id").join(first.hint("merge"), "component")
+    return prints.join(named.hint("merge"), "fingerprint").select(
         "doc_id", "content", "fingerprint", "component_id", "component")
 
 

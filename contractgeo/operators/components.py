@@ -17,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points the larger neighbors of every node, then the smaller ones, at the
     smallest node known there. The smallest neighbor is a partial aggregate, so a node with
-    very many links is never gathered in one task. Every round is written to the shared
-    folder, and the loop ends when a round changes nothing.
+    very many links is never gathered in one task. Joins are merges, so the driver collects no links.
+    Every round is written to the shared folder, and the loop ends when a round changes nothing.
     """
     left, right = links.columns
     edges = links.dropna().select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
@@ -38,12 +38,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("high").alias("node"), F.col("low").alias("near")).union(
         edges.select(F.col("low").alias("node"), F.col("high").alias("near")))
     smallest = both.groupBy("node").agg(F.min("near").alias("least"))
-    larger = both.join(smallest, "node").where("near > node")
+    larger = both.join(smallest.hint("merge"), "node").where("near > node")
     return larger.select(F.col("near").alias("high"), F.least("least", "node").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(smallest, "high").where("low != least")
+    moved = edges.join(smallest.hint("merge"), "high").where("low != least")
     return moved.select(F.col("low").alias("high"), F.col("least").alias("low")).union(
         smallest.select("high", F.col("least").alias("low"))).distinct()
