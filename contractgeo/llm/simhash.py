@@ -131,4 +131,4 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2,
     best = groups.groupBy("component").agg(F.min(order).alias("best")).select("best.doc_id", "best.content")
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("content"))
     same = rows["doc_id"].eqNullSafe(best["doc_id"]) & (rows["content"] == best["content"])
-    return rows.join(best, same, "left_semi").dropDuplicates(["doc_id", "content"]).select("row.*")
+    return rows.join(best.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "content"]).select("row.*")
