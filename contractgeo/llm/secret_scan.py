@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -47,8 +49,9 @@ SENSITIVE = {
 }
 THRESHOLD = 0.5
 MIN_LENGTH = 6
-# A longer value joined from parts isn't one secret, and isn't carried on to other names.
-MAX_JOINED = 4096
+# Values joined from more parts are kept once and shared by all names that they are carried on to.
+SHARED_PARTS = 64
+SAMPLE_LENGTH = 32
 
 
 def name_score(name: str) -> float:
@@ -67,6 +70,16 @@ def literal_score(value: str) -> float:
     return variety * (1.0 if classes > 1 or value.isdigit() else 0.4)
 
 
+def sample(value: str) -> str:
+    """A short text with the same literal score: the start of a value, and characters of every class in it."""
+    if len(value) <= 2 * SAMPLE_LENGTH:
+        return value
+    distinct = dict.fromkeys(value)
+    classes = (next(filter(test, distinct), "") for test in (
+        str.islower, str.isupper, str.isdigit, lambda c: not c.isdigit(), lambda c: not c.isalnum()))
+    return value[:SAMPLE_LENGTH] + "".join(list(distinct)[:6]) + "".join(classes) + (" " if " " in distinct else "")
+
+
 def _later_strings(text: str, offset: int, line: str) -> list[tuple[str, list[tuple[int, int, str]]]]:
     """Names assigned in a line whose values go on after it or stand in brackets, with their literals."""
     if not OPEN.search(line):
@@ -86,7 +99,7 @@ def _later_strings(text: str, offset: int, line: str) -> list[tuple[str, list[tu
                      if not text[text.rfind("\n", 0, x.start()) + 1:x.start()].strip()]
         else:
             continue
-        found.append((pair["name"], [(a, b, text[a:b]) for a, b in spans]))
+        found.append((pair["name"], [(a, b, sample(text[a:b])) for a, b in spans]))
     return found
 
 
@@ -97,16 +110,19 @@ def assigned_literals(text: str, lines: list[tuple[int, str]]) -> list[tuple[int
     propagate in reading order: in ``A = "x1y2z3"`` and then ``password = A``, the literal is
     scored under both names.
     """
+    # Start, end and sample of each part of a value; a negative start stands for parts that are shared.
     known: dict[str, list[tuple[int, int, str]]] = {}
-    found = set()
+    shared: list[list[tuple[int, int, str]]] = []
+    reached = set()
 
     def assign(name: str, pieces: list[tuple[int, int, str]]) -> None:
         pieces = [x for x in dict.fromkeys(pieces) if x[2]]
-        if len(pieces) > 1 and sum(len(x[2]) for x in pieces) > MAX_JOINED:
-            pieces = []
+        if len(pieces) > SHARED_PARTS:
+            shared.append(pieces)
+            pieces = [(-len(shared), 0, sample("".join(x[2] for x in pieces)))]
         known[name] = pieces
         if name_score(name) * literal_score("".join(x[2] for x in pieces)) >= THRESHOLD:
-            found.update(x[:2] for x in pieces if x[0] < x[1])
+            reached.update(x[:2] for x in pieces)
 
     for offset, line in lines:
         for pair in PAIR.finditer(line):
@@ -117,11 +133,15 @@ def assigned_literals(text: str, lines: list[tuple[int, str]]) -> list[tuple[int
                     pieces += known[term[3]]
                 elif group:
                     start = offset + pair.start("value") + term.start(group)
-                    pieces.append((start, start + len(term[group]), term[group]))
+                    pieces.append((start, start + len(term[group]), sample(term[group])))
             assign(pair["name"], pieces)
         for name, pieces in _later_strings(text, offset, line):
             assign(name, pieces)
-    return sorted(found)
+    # A value shares only parts that were there before it.
+    for k in range(len(shared), 0, -1):
+        if (-k, 0) in reached:
+            reached.update(x[:2] for x in shared[k - 1])
+    return sorted(x for x in reached if 0 <= x[0] < x[1])
 
 
 def _assignment_lines(text: str) -> list[tuple[int, str]]:
@@ -151,9 +171,9 @@ def find_secrets(text: str | None) -> list[str]:
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    base = list(spans)
-    spans += [(start, 3, end) for start, end in assigned_literals(text, lines)
-              if not any(x[0] <= start and end <= x[2] for x in base)]
+    base = sorted(spans)
+    starts, furthest = [x[0] for x in base], [0, *accumulate((x[2] for x in base), max)]
+    spans += [(start, 3, end) for start, end in assigned_literals(text, lines) if end > furthest[bisect_right(starts, start)]]
     return [f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans)]
 
 
