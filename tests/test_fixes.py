@@ -1,5 +1,6 @@
 """Cases with expected rows written by hand: borders, labels, files and streams."""
 
+import re
 import zipfile
 
 import pytest
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from contractgeo.functions.labels import obligation_label
 from contractgeo.operators import spatial
+from contractgeo.operators.cascade import enrich_transactions
 from contractgeo.operators.store import GeocodeLedger
 from contractgeo.plans import refresh as refresh_plan
+from contractgeo.schemas import LOCATION_KEYS, MASTER_LOCATION_COLUMNS
 from contractgeo.session import new_work_dir
 from contractgeo.sources.files import EXACT_CSV
 from contractgeo.sources.zip_archives import _read_header
@@ -80,6 +83,22 @@ def test_stream_reads_files_and_folders(spark, tmp_path):
         assert spark.read.parquet(out).count() == count
 
 
+def test_wide_rows_are_shuffled_once_and_not_sorted(spark):
+    keys = dict(zip(MASTER_LOCATION_COLUMNS, "UNASCZDP"))
+    rows = [("t1", *keys.values()), ("t1", *keys.values()), ("t2", None, *list(keys.values())[1:]), ("t3", "X", "N", "B", "S", "C", "Z", None, None)]
+    master = spark.createDataFrame(rows, ["id", *keys])
+    cascade = spark.createDataFrame([(*keys.values(), 1.0, 2.0, "Match"), (None, *list(keys.values())[1:], None, None, None)],
+                                    ", ".join(f"{k} string" for k in LOCATION_KEYS) + ", lat double, lon double, match string")
+    imputed = spark.createDataFrame([("A", "S", "C", "Z", 3.0, 4.0, "Zip Only")],
+                                    "address string, city string, state string, zip string, lat double, lon double, match string")
+    got = enrich_transactions(master, cascade, imputed)
+    assert got.columns == ["id", *keys, "lat", "lon", "match", "match_rank"]
+    assert sorted(tuple(r) for r in got.select("id", "lat", "match", "match_rank").collect()) == [
+        ("t1", 1.0, "Match", 0), ("t1", 1.0, "Match", 0), ("t2", 3.0, "Zip Only", 8), ("t3", None, None, None)]
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"Join .*", plan)) == 3 and "ShuffledHashJoin" in plan.splitlines()[1] + plan.splitlines()[2]
+
+
 def test_refresh_raises_unless_stable(spark, monkeypatch):
     outputs = iter(range(10))
     monkeypatch.setattr(refresh_plan, "refresh", lambda s, d, history=None: spark.createDataFrame([(next(outputs),)], "lat int"))
