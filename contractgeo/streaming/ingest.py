@@ -155,7 +155,8 @@ class StreamingDistrictTotals:
         changes = F.array_compact(F.array(change("new", 1), F.when(F.col("old").isNotNull(), change("old", -1))))
         return keyed.where(~same).select(F.inline(changes))
 
-    def _apply(self, updated: DataFrame, batch_id: int) -> None:
+    def _folded(self, updated: DataFrame, batch_id: int) -> DataFrame:
+        """The totals after a micro-batch, in one small partition."""
         change = self._deltas(updated).groupBy("cd").agg(
             F.sum("d_rows").alias("rows"), F.sum("d_valid").alias("valid"), F.sum("d_amount").alias("amount")
         )
@@ -164,7 +165,11 @@ class StreamingDistrictTotals:
             change = previous.unionByName(change).groupBy("cd").agg(
                 F.sum("rows").alias("rows"), F.sum("valid").alias("valid"), F.sum("amount").alias("amount")
             )
-        change.coalesce(1).write.mode("overwrite").parquet(f"{self.totals_dir}/batch={batch_id}")
+        # Coalescing would sum all partitions in one task, which keeps the memory of each sum until it ends.
+        return change.repartition(1)
+
+    def _apply(self, updated: DataFrame, batch_id: int) -> None:
+        self._folded(updated, batch_id).write.mode("overwrite").parquet(f"{self.totals_dir}/batch={batch_id}")
 
     def run(self, stream: DataFrame, available_now: bool = True):
         rows = prepared_rows(stream).select(

@@ -1,5 +1,6 @@
 """Snapshot store restarts and streaming results that do not depend on arrival order."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -113,3 +114,12 @@ def test_jobs_continue_from_their_folder(spark, sf0001):
         stored = _stored_files(root)
         assert rows_of(job(spark, sf0001, root)) == first
         assert sum(spark.read.parquet(path).count() for path in _stored_files(root) - stored) == 0
+
+
+def test_streamed_totals_are_not_summed_in_one_task(spark):
+    versions = "versions array<struct<has_date: boolean, archive_date: date, content: string, cd: string, amount: string, ts: timestamp>>"
+    now = datetime.datetime(2024, 1, 1)
+    updated = spark.createDataFrame([([(False, None, c, cd, "1.50", now)],) for c, cd in (("a", "CA-01"), ("b", "CA-01"), ("c", None))], versions)
+    folded = StreamingDistrictTotals(spark, new_work_dir(spark, "no-totals"))._folded(updated, 0)
+    assert {(r.cd, r.rows, str(r.amount)) for r in folded.collect()} == {("CA-01", 2, "3.00"), (None, 1, "1.50")}
+    assert "Repartition 1, true" in folded._jdf.queryExecution().optimizedPlan().toString()
