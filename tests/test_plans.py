@@ -30,6 +30,12 @@ def test_cleaning_stays_in_the_jvm(chain):
     assert "EvalPython" not in physical(chain.master.select(clean_address("recipient_address_line_1")))
 
 
+def test_addresses_are_cleaned_once_per_run(spark, sf0001):
+    # What looks addresses up reads the written locations instead of cleaning the raw rows again.
+    once = ContractChain(spark, sf0001)
+    assert not any("contract_actions" in file for file in once.new_addresses.inputFiles())
+
+
 def test_master_scan_prunes_columns_and_pushes_filters(chain):
     plan = chain.master.select("clean_zip")._jdf.queryExecution().executedPlan().toString()
     assert "transaction_description" not in plan
