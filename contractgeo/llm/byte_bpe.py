@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +14,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from contractgeo.llm.memory import WordMemory
+from contractgeo.llm.memory import LastBatch, WordMemory, in_groups, token_lists
+from contractgeo.llm.merging import PairMerger, by_word
 
 # How text is cut before merging: contractions, words, numbers, other characters, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,12 +88,45 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(SPLIT).findall
         self.memory = WordMemory(lambda piece: array("i", merge_piece(piece.encode("utf-8", "replace"), ranks)).tobytes())
+        self.encode_batch = LastBatch(self._encode_batch)
 
     def __reduce__(self):
         return ByteBpe, (self.ranks,)
 
+    @cached_property
+    def merger(self) -> PairMerger:
+        return PairMerger(self.ranks)
+
+    @cached_property
+    def bytes(self) -> np.ndarray:
+        """Ranks of the single bytes."""
+        return np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+
+    def learn(self, pieces: list[str]) -> None:
+        """Merge new pieces whose segment tree is a single node, all of one length together."""
+        same_length = defaultdict(dict)
+        for piece in pieces:
+            raw = piece.encode("utf-8", "replace")
+            if len(raw) <= FAN and raw not in self.ranks:
+                same_length[len(raw)][piece] = raw
+        for size, raws in same_length.items():
+            symbols = self.bytes[np.frombuffer(b"".join(raws.values()), np.uint8)].reshape(-1, size)
+            for piece, ids in by_word(list(raws), self.merger.merge(symbols)):
+                self.memory.keep(piece, ids)
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Token ids of each text."""
+        for group in in_groups(texts):
+            cut = list(map(self.split, group))
+            self.learn(self.memory.unknown(cut))
+            for pieces in cut:
+                yield np.frombuffer(b"".join(map(self.memory.__getitem__, pieces)), "<i4")
+
+    def _encode_batch(self, texts: pa.Array) -> pa.Array:
+        return token_lists(list(self.encode_all(x.as_py() or "" for x in texts)))
+
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.memory.__getitem__, self.split(text))), "<i4")
+        return next(self.encode_all([text]))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -108,9 +145,7 @@ def encode(text: Column, bpe) -> Column:
 
     @F.arrow_udf("array<int>")
     def to_ids(texts: pa.Array) -> pa.Array:
-        ids = [bpe.value.encode(x.as_py() or "") for x in texts]
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, "<i4"), *ids])))
+        return bpe.value.encode_batch(texts)
 
     return to_ids(text)
 
@@ -120,6 +155,6 @@ def decode(ids: Column, bpe) -> Column:
 
     @F.arrow_udf("binary")
     def to_bytes(rows: pa.Array) -> pa.Array:
-        return pa.array([bpe.value.decode(x.values.to_pylist() if x.is_valid else []) for x in rows], pa.binary())
+        return pa.array([bpe.value.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else []) for x in rows], pa.binary())
 
     return to_bytes(ids)
