@@ -11,7 +11,7 @@ import pyarrow as pa
 REMEMBERED = 300_000
 MAX_LENGTH = 64
 # Characters of texts whose words are looked up together.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 1_000_000
 
 
 class WordMemory(dict):

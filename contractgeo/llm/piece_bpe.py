@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+import sys
 from array import array
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -13,7 +16,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from contractgeo.llm.memory import WordMemory
+from contractgeo.llm.memory import LastBatch, WordMemory, in_groups, token_lists
+from contractgeo.llm.merging import PairMerger, by_word
 
 # The library's sign for a blank, and the runs between blanks, each with the blanks before it.
 BLANK = "▁"
@@ -53,6 +57,7 @@ class PieceBpe:
         self.parts = WordMemory(self.merge)
         self.runs = WordMemory(self.merge_run)
         self.unchecked: list[tuple[str, bytes]] = []
+        self.encode_batch = LastBatch(self._encode_batch)
 
     def __reduce__(self):
         return PieceBpe, (self.model,)
@@ -60,11 +65,14 @@ class PieceBpe:
     def merge_run(self, run: str) -> bytes:
         """Ids of the text between two blanks, which is kept for the next check."""
         ids = b"".join(map(self.parts.__getitem__, self.cut(run)))
+        self.check_later(run, ids)
+        return ids
+
+    def check_later(self, run: str, ids: bytes) -> None:
         if run != BLANK:  # the library adds no blank to an empty text
             self.unchecked.append((run, ids))
             if len(self.unchecked) >= CHECKED_AT_ONCE:
                 self.check()
-        return ids
 
     def merge(self, run: str) -> bytes:
         """Ids of one part of a run as little-endian 32-bit integers.
@@ -100,10 +108,64 @@ class PieceBpe:
             k = end[k]
         return ids.tobytes()
 
+    @cached_property
+    def in_order(self) -> list[str]:
+        """Pieces in the order in which they merge."""
+        return sorted(self.order, key=self.order.get)
+
+    @cached_property
+    def has_tie(self) -> Callable[[str], re.Match | None]:
+        """Finds merged pieces that share their score with others, where only the place in a text decides."""
+        count = Counter(self.order.values())
+        return re.compile("|".join(["(?!)", *(re.escape(p) for p, score in self.order.items() if len(p) > 1 < count[score])])).search
+
+    @cached_property
+    def merger(self) -> PairMerger:
+        return PairMerger({piece: k for k, piece in enumerate(self.in_order)})
+
+    @cached_property
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place in ``in_order`` of every character (-1: no piece), and the id of every place."""
+        characters = np.full(sys.maxunicode + 1, -1, np.int32)
+        for k, piece in enumerate(self.in_order):
+            if len(piece) == 1:
+                characters[ord(piece)] = k
+        return characters, np.array([self.ids[piece] for piece in self.in_order], np.int32)
+
+    def learn(self, runs: list[str]) -> None:
+        """Merge new runs, all of one length together.
+
+        Each run has its own row of the agenda, from which a step takes the best pair. Runs with
+        ties, or with characters that are no pieces, are left to ``merge_run``.
+        """
+        same_length = defaultdict(list)
+        for run in runs:
+            if not self.has_tie(run):
+                same_length[len(run)].append(run)
+        characters, ids = self.tables
+        for size, same in same_length.items():
+            symbols = characters[np.frombuffer("".join(same).encode("utf-32-le", "surrogatepass"), "<u4")].reshape(-1, size)
+            known = np.flatnonzero((symbols >= 0).all(1))
+            merged = self.merger.merge(symbols[known])
+            for run, found in by_word(same, ((known[rows], ids[left]) for rows, left in merged)):
+                self.runs.keep(run, found)
+                self.check_later(run, found)
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each whole text, without begin and end ids."""
+        for group in in_groups(texts):
+            cut = [RUN.findall(self.library.normalize(text)) for text in group]
+            self.learn(self.runs.unknown(cut))
+            for runs in cut:
+                yield np.frombuffer(b"".join(map(self.runs.__getitem__, runs)), "<i4")
+
+    def _encode_batch(self, texts: pa.Array) -> pa.Array:
+        ids = token_lists(list(self.encode_all(x.as_py() or "" for x in texts)))
+        self.check()
+        return ids
+
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a whole text, without begin and end ids."""
-        runs = RUN.findall(self.library.normalize(text))
-        return np.frombuffer(b"".join(map(self.runs.__getitem__, runs)), "<i4")
+        return next(self.encode_all([text]))
 
     def check(self) -> None:
         """Compare all runs that were merged since the last check with the library's ids."""
@@ -130,10 +192,7 @@ def encode(text: Column, bpe) -> Column:
 
     @F.arrow_udf("array<int>")
     def to_ids(texts: pa.Array) -> pa.Array:
-        ids = [bpe.value.encode(x.as_py() or "") for x in texts]
-        bpe.value.check()
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, "<i4"), *ids])))
+        return bpe.value.encode_batch(texts)
 
     return to_ids(text)
 
@@ -144,6 +203,6 @@ def decode(ids: Column, bpe) -> Column:
     @F.arrow_udf("string")
     def to_text(rows: pa.Array) -> pa.Array:
         # One row at a time: a batch of lists of numbers takes ten times the memory of its ids.
-        return pa.array([bpe.value.library.decode(x.values.to_pylist() if x.is_valid else []) for x in rows], pa.string())
+        return pa.array([bpe.value.library.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else []) for x in rows], pa.string())
 
     return to_text(ids)

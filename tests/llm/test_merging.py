@@ -1,12 +1,13 @@
-"""New short words are merged together, with the ids that the library gives, on made-up texts."""
+"""New short words are merged together, with the ids that the libraries give, on made-up texts."""
 
 import os
 import random
 
 import pyarrow as pa
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 
-from contractgeo.llm import byte_bpe
+from contractgeo.llm import byte_bpe, piece_bpe
 from contractgeo.llm.memory import in_groups
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -28,9 +29,22 @@ def test_byte_pieces_merge_together():
     assert [ids.tolist() for ids in bpe.encode_all(TEXTS)] == expected
 
 
+def test_sentencepiece_runs_merge_together():
+    library = SentencePieceProcessor(model_file=os.path.join(FOLDER, "piece_bpe_32k.model"))
+    bpe = piece_bpe.PieceBpe(library.serialized_model_proto())
+    expected = library.encode(TEXTS)
+    assert [ids.tolist() for ids in bpe.encode_all(TEXTS)] == expected
+    bpe = piece_bpe.PieceBpe(bpe.model)
+    bpe.runs.compute = single
+    known = [text.replace("漢", "x") for text in TEXTS]  # a character without a piece
+    assert [ids.tolist() for ids in bpe.encode_all(known)] == library.encode(known)
+    bpe.check()
+
+
 def test_a_batch_is_encoded_once():
     ranks = byte_bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"))
-    encoders = [byte_bpe.ByteBpe(ranks)]
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as model:
+        encoders = [byte_bpe.ByteBpe(ranks), piece_bpe.PieceBpe(model.read())]
     for bpe in encoders:
         encode, calls = bpe.encode_all, []
         bpe.encode_all = lambda texts: calls.append(1) or encode(texts)
